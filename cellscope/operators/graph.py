@@ -407,18 +407,19 @@ def simple_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
     start that are not yet on the path, so a cycle is found exactly once.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().persist()
+    step = e.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
     paths = e.where(F.col("dst") > F.col("src")).select(
         F.col("src").alias("start"), F.col("dst").alias("last"), F.array("src", "dst").alias("path"))
     found = []
     for k in range(2, max_length + 1):
-        closing = paths.join(e, (paths["last"] == e["src"]) & (e["dst"] == paths["start"]), "left_semi")
+        closing = paths.join(step, (F.col("last") == F.col("_s")) & (F.col("_d") == F.col("start")), "left_semi")
         found.append(closing.select(F.col("path").alias("cycle"), F.lit(k).alias("length")))
         if k == max_length:
             break
         paths = cut_lineage(
-            paths.join(e, paths["last"] == e["src"])
-            .where((e["dst"] > paths["start"]) & ~F.array_contains(paths["path"], e["dst"]))
-            .select("start", e["dst"].alias("last"), F.concat(paths["path"], F.array(e["dst"])).alias("path")))
+            paths.join(step, F.col("last") == F.col("_s"))
+            .where((F.col("_d") > F.col("start")) & ~F.array_contains(F.col("path"), F.col("_d")))
+            .select("start", F.col("_d").alias("last"), F.concat(F.col("path"), F.array(F.col("_d"))).alias("path")))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
