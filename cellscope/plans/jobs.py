@@ -508,3 +508,34 @@ def cdr_line_rejects(spark, data_dir):
 def gprs_ingest_by_day(spark, data_dir, store_uri: str | None = None):
     base = store_uri or fresh_dir(spark, "gprs_store")
     return ingest.ingest_gprs_by_day(_t(spark, data_dir, "gprs_data"), base, base.rstrip("/") + "_quarantine")
+
+
+# ---------------------------------------------------------------- streams
+
+def positions_stream_dedup(spark, data_dir, out_uri: str | None = None):
+    from cellscope.streaming import jobs as streams
+
+    ensure_utc(spark)
+    out = out_uri or fresh_dir(spark, "positions_stream")
+    return streams.positions_stream_dedup(spark, tables.table_path(data_dir, "positions"),
+                                          out + "/table", out + "/checkpoint")
+
+
+def gprs_hourly_load_stream(spark, data_dir, out_uri: str | None = None):
+    from cellscope.streaming import jobs as streams
+
+    ensure_utc(spark)
+    out = out_uri or fresh_dir(spark, "gprs_hourly_stream")
+    return streams.gprs_hourly_load_stream(spark, tables.table_path(data_dir, "gprs_data"),
+                                           out + "/table", out + "/checkpoint")
+
+
+def anomaly_score_stream(spark, data_dir, as_of: dt.datetime = AS_OF, out_uri: str | None = None):
+    from cellscope.streaming import jobs as streams
+
+    out = out_uri or fresh_dir(spark, "anomaly_stream")
+    # The baseline is computed once and stored, so it stays fixed while the stream runs.
+    anomaly.mad_baseline(_hourly(spark, data_dir), as_of).write.mode("overwrite").parquet(out + "/baseline")
+    baseline = spark.read.parquet(out + "/baseline")
+    return streams.anomaly_score_stream(spark, tables.table_path(data_dir, "station_hourly"), baseline, as_of,
+                                        out + "/table", out + "/checkpoint")
