@@ -8,7 +8,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lower bound of the MAD used as the score's scale.
@@ -30,20 +30,19 @@ def median(arr: Column) -> Column:
     return sorted_median(F.array_sort(arr))
 
 
-def mad(arr: Column, m: Column) -> Column:
-    """Median absolute deviation of ``arr`` around ``m`` (no 1.4826 factor)."""
-    return median(F.transform(arr, lambda v: F.abs(v - m)))
-
-
-def robust_baseline(values: Column) -> tuple[Column, Column, Column, Column]:
-    """(n, m, mad, s) of log1p-transformed ``values`` (an array of counts).
+def with_robust_baseline(df: DataFrame, values: str, keep: list[str]) -> DataFrame:
+    """Add n, m, mad and s of log1p-transformed counts in array column ``values``.
 
     v = ln(1 + x); m = median(v); mad = median(|v - m|); s = max(mad, 0.05).
+    The sorted log array and the median are separate projections, so each
+    is computed once per row and the deviation lambda reads plain columns.
     """
-    v = F.array_sort(F.transform(values, lambda x: F.log1p(x.cast("double"))))
-    m = sorted_median(v)
-    d = mad(v, m)
-    return F.size(values).cast("long"), m, d, F.greatest(d, F.lit(MAD_FLOOR))
+    v = df.select(*keep, F.size(values).cast("long").alias("n"),
+                  F.array_sort(F.transform(values, lambda x: F.log1p(x.cast("double")))).alias("_v"))
+    with_m = v.select(*keep, "n", "_v", sorted_median(F.col("_v")).alias("m"))
+    with_mad = with_m.select(*keep, "n", "m",
+                             median(F.transform("_v", lambda x: F.abs(x - F.col("m")))).alias("mad"))
+    return with_mad.select(*keep, "n", "m", "mad", F.greatest(F.col("mad"), F.lit(MAD_FLOOR)).alias("s"))
 
 
 def z_score(x: Column, m: Column, s: Column) -> Column:

@@ -33,8 +33,7 @@ def mad_baseline(hourly: DataFrame, as_of: dt.datetime, days: int = YEAR_DAYS,
     vals = hourly.where((F.col("hour_ts") >= F.lit(start)) & (F.col("hour_ts") < F.lit(as_of))
                         & F.col("x").isNotNull())
     agg = vals.groupBy(*KEY).agg(F.collect_list("x").alias("xs"))
-    n, m, mad, s = stats.robust_baseline(F.col("xs"))
-    return agg.select(*KEY, n.alias("n"), m.alias("m"), mad.alias("mad"), s.alias("s")).select(
+    return stats.with_robust_baseline(agg, "xs", KEY).select(
         *KEY, "n", "m", "mad", "s",
         F.when(F.col("n") >= min_weeks, "ok").otherwise("insufficient_history").alias("status"))
 
@@ -75,8 +74,7 @@ def rolling_mad_scores(hourly: DataFrame, days: int = YEAR_DAYS, min_weeks: int
         *KEY, "hour_ts", "x", F.unix_seconds("hour_ts").alias("_t"))
     w = Window.partitionBy(*KEY).orderBy("_t").rangeBetween(-days * 86400, -1)
     hist = vals.select("station_id", "hour_ts", "x", F.collect_list("x").over(w).alias("xs"))
-    n, m, _mad, s = stats.robust_baseline(F.col("xs"))
-    return (hist.select("station_id", "hour_ts", "x", n.alias("n"), m.alias("m"), s.alias("s"))
+    return (stats.with_robust_baseline(hist, "xs", ["station_id", "hour_ts", "x"])
             .where(F.col("n") >= min_weeks)
             .select("station_id", "hour_ts", "x", "n", "m", "s",
                     stats.z_score(F.col("x"), F.col("m"), F.col("s")).alias("z_mad")))

@@ -162,8 +162,9 @@ def joint_surges(placed: DataFrame, pos: DataFrame, slot_seconds: int = 3600, th
 
     def scored(df: DataFrame, col: str) -> DataFrame:
         base = df.groupBy("cgi").agg(F.collect_list(col).alias("xs"))
-        n, m, _mad, s = stats.robust_baseline(F.col("xs"))
-        b = base.select("cgi", n.alias("_n"), m.alias("_m"), s.alias("_s")).where(F.col("_n") >= min_history)
+        b = (stats.with_robust_baseline(base, "xs", ["cgi"])
+             .select("cgi", F.col("n").alias("_n"), F.col("m").alias("_m"), F.col("s").alias("_s"))
+             .where(F.col("_n") >= min_history))
         return df.join(b, "cgi").select("cgi", "slot_start", col,
                                         stats.z_score(F.col(col), F.col("_m"), F.col("_s")).alias("z_" + col[2:]))
 

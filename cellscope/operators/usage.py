@@ -83,8 +83,8 @@ def volume_deviation(conn: DataFrame, split_ts, min_days: int = 5) -> DataFrame:
     split_day = F.to_date(F.lit(split_ts))
     hist = (daily.where(F.col("day") < split_day).groupBy("imsi")
             .agg(F.collect_list("bytes").alias("xs")))
-    n, m, _mad, s = stats.robust_baseline(F.col("xs"))
-    base = hist.select("imsi", n.alias("n_hist"), m.alias("m"), s.alias("s")).where(F.col("n_hist") >= min_days)
+    base = (stats.with_robust_baseline(hist, "xs", ["imsi"])
+            .select("imsi", F.col("n").alias("n_hist"), "m", "s").where(F.col("n_hist") >= min_days))
     return (daily.where(F.col("day") >= split_day).join(base, "imsi")
             .select("imsi", "day", "bytes", "n_hist", "m", "s",
                     stats.z_score(F.col("bytes"), F.col("m"), F.col("s")).alias("z")))
