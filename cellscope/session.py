@@ -50,9 +50,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative algorithms call this every round so plans stay small and a
     lost executor recomputes from the checkpoint, not from the first round.
+    The rows are cached while the checkpoint is written, so the round is
+    computed once rather than once for the count and again for the write.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
