@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import calendar, geo
+from cellscope.operators import sequence
 
 SLOT_SECONDS = 900
 MAX_BIN = 200
@@ -18,13 +19,15 @@ MAX_BIN = 200
 
 # ---------------------------------------------------------------- traces and habits
 
-def compress_trace(pos: DataFrame) -> DataFrame:
-    """Ordered cell trace per imsi with consecutive repeats of a cell merged into one visit."""
-    w = Window.partitionBy("imsi").orderBy("ts", "event_id")
-    flagged = pos.select("imsi", "ts", "event_id", "cgi",
-                         F.coalesce(F.lag("cgi").over(w) != F.col("cgi"), F.lit(True)).alias("_new"))
-    runs = flagged.select("imsi", "ts", "event_id", "cgi",
-                          F.sum(F.col("_new").cast("long")).over(w).alias("seq"))
+def compress_trace(pos: DataFrame, bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Ordered cell trace per imsi with consecutive repeats of a cell merged into one visit.
+
+    Runs are numbered by a bucketed two-level scan (see
+    :mod:`cellscope.operators.sequence`), so a very active subscriber is
+    spread over many tasks.
+    """
+    runs = sequence.run_numbers(pos.select("imsi", "ts", "event_id", "cgi"), "imsi", ["ts", "event_id"], "cgi",
+                                bucket_seconds)
     return (runs.groupBy("imsi", "seq")
             .agg(F.first("cgi").alias("cgi"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                  F.count(F.lit(1)).alias("n"))
@@ -40,11 +43,6 @@ def pattern_of_life(pos: DataFrame, k: int = 3) -> DataFrame:
             .select("imsi", "dow", "hour", F.col("rank").cast("int").alias("rank"), "cgi", "n"))
 
 
-def _commonest(counts: DataFrame, key: str, value: str, n: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.min(F.struct((-F.col(n)).alias("_n"), F.col(value).alias("_v"))).alias("_b")).select(
-        key, F.col("_b._v").alias(value))
-
-
 def home_work(pos: DataFrame) -> DataFrame:
     """Commonest night cell (home) and office-hours cell (work) per imsi, ties to the smaller cgi."""
     flagged = pos.select("imsi", "cgi", calendar.is_night(F.col("ts")).alias("night"),
@@ -64,16 +62,17 @@ def night_cells(pos: DataFrame) -> DataFrame:
     return pos.where(calendar.is_night(F.col("ts"))).select("imsi", "cgi").distinct()
 
 
-def teleports(pos: DataFrame, max_kmh: float = 200.0) -> DataFrame:
+def teleports(pos: DataFrame, max_kmh: float = 200.0,
+              bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive positions on different cells further apart than ``max_kmh`` allows.
 
     km > max_kmh * hours needs no division, so two cells at the same
-    instant with km > 0 count.
+    instant with km > 0 count.  The previous position comes from a
+    bucketed two-level scan, not a window over a subscriber's whole history.
     """
-    p = pos.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    w = Window.partitionBy("imsi").orderBy("ts", "event_id")
-    prev = p.select("imsi", "event_id", "cgi", "ts", "lat", "lon",
-                    F.lag(F.struct("event_id", "cgi", "ts", "lat", "lon")).over(w).alias("p"))
+    p = pos.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("imsi", "event_id", "cgi", "ts", "lat", "lon")
+    prev = sequence.with_previous(p, "imsi", ["ts", "event_id"], ["event_id", "cgi", "ts", "lat", "lon"],
+                                  bucket_seconds).withColumnRenamed("prev", "p")
     km = geo.planar_km(F.col("lat"), F.col("lon"), F.col("p.lat"), F.col("p.lon"))
     hours = (F.unix_micros("ts") - F.unix_micros(F.col("p.ts"))) / 3.6e9
     return (prev.where(F.col("p").isNotNull() & (F.col("p.cgi") != F.col("cgi")))
@@ -139,11 +138,15 @@ def co_travel(coloc: DataFrame, min_cells: int = 2, min_days: int = 2) -> DataFr
 
 
 def convening(pos: DataFrame, slot_seconds: int = SLOT_SECONDS, min_size: int = 3, max_bin: int = MAX_BIN) -> DataFrame:
-    """Groups of min_size..max_bin distinct subscribers in one cell and slot, members sorted."""
-    pres = presence(pos, slot_seconds)
-    return (pres.groupBy("cgi", "time_bin")
+    """Groups of min_size..max_bin distinct subscribers in one cell and slot, members sorted.
+
+    Crowded bins are dropped by count before any member list is built, so
+    no list ever exceeds ``max_bin`` ids.
+    """
+    kept = uncrowded(presence(pos, slot_seconds), max_bin)
+    return (kept.groupBy("cgi", "time_bin")
             .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("imsi")).alias("members"))
-            .where((F.col("n") >= min_size) & (F.col("n") <= max_bin))
+            .where(F.col("n") >= min_size)
             .select("cgi", "time_bin", "n", "members"))
 
 
