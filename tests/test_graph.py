@@ -150,3 +150,15 @@ def test_component_tail_excludes_giant(spark, call_graph):
     giant = min(sizes, key=lambda c: (-sizes[c], c))
     tail = {r.component: r.size for r in graph.component_tail(graph.connected_components(g)).collect()}
     assert tail == {c: n for c, n in sizes.items() if c != giant}
+
+
+def test_apn_pagerank_matches_power_iteration(spark):
+    from cellscope.operators import usage
+
+    conn = tables.connections(spark, data_dir("sf0.01"))
+    e = [(f"s:{r.src}", f"a:{r.dst}") for r in usage.apn_edges(conn).collect()]
+    v = sorted({x for p in e for x in p})
+    want = {k[2:]: x for k, x in bf.pagerank(v, e).items() if k.startswith("a:")}
+    got = {r.apn: r.pagerank for r in usage.apn_pagerank(conn).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9) for k in want)
