@@ -65,8 +65,8 @@ def read_text_lines(spark: SparkSession, uri: str, key: str = "file_name") -> Da
     position within a file is its line number.  A trailing carriage return
     is removed.
     """
-    raw = spark.read.text(uri).select(
-        F.col(key) if key else F.lit(None).alias(key),
+    raw = spark.read.schema(f"value string, {key} string").text(uri).select(
+        key,
         F.input_file_name().alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
         F.regexp_replace("value", "\r$", "").alias("line"))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellscope import schemas
 from cellscope.operators import anomaly
+from cellscope.session import broadcast_if_small
 
 
 def _table_exists(spark: SparkSession, uri: str) -> bool:
@@ -58,7 +59,7 @@ def positions_dedup_batch(table_uri: str):
         if _table_exists(spark, table_uri):
             days = b.select("day").distinct()
             seen = (spark.read.parquet(table_uri).select("day", "event_id")
-                    .join(F.broadcast(days), "day", "left_semi"))
+                    .join(broadcast_if_small(days), "day", "left_semi"))
             b = b.join(seen, ["day", "event_id"], "left_anti")
         b.write.mode("append").partitionBy("day").parquet(table_uri)
 
