@@ -208,6 +208,12 @@ def component_members(components: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("id")).alias("members"), F.count(F.lit(1)).alias("size"))
 
 
+def group_members(labeled: DataFrame) -> DataFrame:
+    """Sorted ids per ``component``, or per ``label`` when there is no component column."""
+    key = "component" if "component" in labeled.columns else "label"
+    return labeled.groupBy(F.col(key).alias("key")).agg(F.sort_array(F.collect_list("id")).alias("members"))
+
+
 def component_tail(components: DataFrame) -> DataFrame:
     """Components other than the giant one (most vertices, ties to the smaller label)."""
     sizes = component_sizes(components)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import calendar, geo
@@ -20,9 +20,16 @@ CELL_KEY = ["code", "lac", "cellid"]
 EXACT_SMALL_COUNT = 100
 
 
-def time_slice(df: DataFrame, start, end, ts_col: str = "ts") -> DataFrame:
-    """Rows with ``start <= ts < end`` (half-open, UTC).  Pushed down to the scan."""
-    return df.where((F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end)))
+def time_slice(df: DataFrame, start, end, ts_col: str = "ts", ids: DataFrame | None = None,
+               id_col: str = "imsi") -> DataFrame:
+    """Rows with ``start <= ts < end`` (half-open, UTC), optionally only for seed ids.
+
+    The time bounds are pushed down to the scan; seeds are a semi-join.
+    """
+    out = df.where((F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end)))
+    if ids is not None:
+        out = out.join(ids.select(id_col).distinct(), id_col, "left_semi")
+    return out
 
 
 def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -167,7 +174,3 @@ def hourly_counts(stations: DataFrame, events: DataFrame) -> DataFrame:
             .select("station_id", "hour_ts",
                     calendar.iso_dow(F.col("hour_ts")).alias("dow"),
                     F.hour("hour_ts").alias("hour"), "lat", "lon", "x"))
-
-
-def cell_key_columns() -> list[Column]:
-    return [F.col(c) for c in CELL_KEY]

@@ -484,6 +484,11 @@ def subscriber_report(spark, data_dir, seed: int = SEED):
 
 # ---------------------------------------------------------------- sources and sinks
 
+def parquet_roundtrip(spark, data_dir, uri: str | None = None):
+    """Overwrite a Parquet folder with the station table and read it back."""
+    return files.parquet_roundtrip(_t(spark, data_dir, "base_stations"), uri or fresh_dir(spark, "parquet_roundtrip"))
+
+
 def csv_roundtrip(spark, data_dir, uri: str | None = None):
     return files.csv_roundtrip(_t(spark, data_dir, "base_stations"), uri or fresh_dir(spark, "csv_roundtrip"))
 
