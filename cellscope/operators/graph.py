@@ -422,10 +422,15 @@ def simple_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
         found.append(closing.select(F.col("path").alias("cycle"), F.lit(k).alias("length")))
         if k == max_length:
             break
-        paths = cut_lineage(
-            paths.join(step, F.col("last") == F.col("_s"))
-            .where((F.col("_d") > F.col("start")) & ~F.array_contains(F.col("path"), F.col("_d")))
-            .select("start", F.col("_d").alias("last"), F.concat(F.col("path"), F.array(F.col("_d"))).alias("path")))
+        ext = (paths.join(step, F.col("last") == F.col("_s"))
+               .where((F.col("_d") > F.col("start")) & ~F.array_contains(F.col("path"), F.col("_d")))
+               .select("start", F.col("_d").alias("last"), F.concat(F.col("path"), F.array(F.col("_d"))).alias("path")))
+        if k + 1 == max_length:
+            # Paths of the longest length are only kept if they close, so
+            # the widest level never holds open paths.
+            closer = step.select(F.col("_s").alias("_cs"), F.col("_d").alias("_cd"))
+            ext = ext.join(closer, (F.col("last") == F.col("_cs")) & (F.col("_cd") == F.col("start")), "left_semi")
+        paths = cut_lineage(ext)
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
