@@ -373,7 +373,8 @@ def k_core(g: Graph, dedupe: bool = True, max_iter: int = 100) -> DataFrame:
     Iterates core(v) <- min(core(v), h-index of neighbours' cores) to its
     fixed point (Montresor et al., 2013).  Neighbour values are capped at
     the vertex's own value and counted per distinct value, so a hub's work
-    is bounded by its core number, not its degree.  ``dedupe=False`` counts
+    is bounded by its core number, not its degree; after the first round
+    only neighbours of vertices whose value dropped are recomputed.  ``dedupe=False`` counts
     a reciprocal pair as two edges.
     """
     if dedupe:
@@ -386,21 +387,25 @@ def k_core(g: Graph, dedupe: bool = True, max_iter: int = 100) -> DataFrame:
     adj = cut_lineage(adj)
     deg = adj.groupBy("v").agg(F.count(F.lit(1)).alias("core"))
     core = cut_lineage(deg.select(F.col("v").alias("id"), F.col("core").cast("long")))
+    changed = core.select("id")
     for _ in range(max_iter):
-        nb = (adj.join(core.select(F.col("id").alias("u"), F.col("core").alias("cu")), "u")
+        # Only vertices next to a vertex whose value dropped can change.
+        affected = adj.join(changed.withColumnRenamed("id", "u"), "u", "left_semi").select("v").distinct()
+        nb = (adj.join(affected, "v", "left_semi")
+              .join(core.select(F.col("id").alias("u"), F.col("core").alias("cu")), "u")
               .join(core.select(F.col("id").alias("v"), F.col("core").alias("cv")), "v")
               .select("v", "cv", F.least("cu", "cv").alias("c")))
         per_val = nb.groupBy("v", "cv", "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("v").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         h = (per_val.select("v", "cv", "c", F.sum("k").over(w).alias("atleast"))
              .groupBy("v", "cv").agg(F.max(F.least("c", "atleast")).alias("h")))
-        nxt = cut_lineage(h.select(F.col("v").alias("id"), F.least("cv", "h").alias("core"),
-                                   (F.col("h") < F.col("cv")).alias("chg")))
-        changed = not nxt.where(F.col("chg")).isEmpty()
-        core = nxt.select("id", "core")
-        if not changed:
+        drops = cut_lineage(h.where(F.col("h") < F.col("cv")).select(F.col("v").alias("id"), F.col("h").alias("new")))
+        if drops.isEmpty():
             return (g.vertices.select("id").distinct().join(core, "id", "left")
                     .select("id", F.coalesce("core", F.lit(0)).cast("int").alias("kcore")))
+        core = cut_lineage(core.join(drops, "id", "left")
+                           .select("id", F.coalesce("new", "core").alias("core")))
+        changed = drops.select("id")
     raise NotConvergedError(f"k-core did not converge in {max_iter} rounds")
 
 
