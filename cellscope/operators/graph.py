@@ -399,13 +399,15 @@ def k_core(g: Graph, dedupe: bool = True, max_iter: int = 100) -> DataFrame:
         w = Window.partitionBy("v").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         h = (per_val.select("v", "cv", "c", F.sum("k").over(w).alias("atleast"))
              .groupBy("v", "cv").agg(F.max(F.least("c", "atleast")).alias("h")))
-        drops = cut_lineage(h.where(F.col("h") < F.col("cv")).select(F.col("v").alias("id"), F.col("h").alias("new")))
-        if drops.isEmpty():
+        # One checkpoint per round: new values plus a flag for those that dropped.
+        nxt = cut_lineage(core.join(h.select(F.col("v").alias("id"), "h"), "id", "left")
+                          .select("id", F.least("core", F.coalesce("h", "core")).alias("core"),
+                                  F.coalesce(F.col("h") < F.col("core"), F.lit(False)).alias("chg")))
+        changed = nxt.where(F.col("chg")).select("id")
+        core = nxt.select("id", "core")
+        if changed.isEmpty():
             return (g.vertices.select("id").distinct().join(core, "id", "left")
                     .select("id", F.coalesce("core", F.lit(0)).cast("int").alias("kcore")))
-        core = cut_lineage(core.join(drops, "id", "left")
-                           .select("id", F.coalesce("new", "core").alias("core")))
-        changed = drops.select("id")
     raise NotConvergedError(f"k-core did not converge in {max_iter} rounds")
 
 
