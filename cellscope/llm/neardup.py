@@ -12,8 +12,8 @@ Signatures are cut into bands.  Texts that share a band are compared
 exactly, without forming all pairs of a band's members:
 
 1. texts with equal elements collapse to the first of them;
-2. every member of a band is compared with the band's first member;
-3. members that are not yet in the class of the first one are compared with
+2. every member of a band is compared with its most central one, the leader;
+3. members that are not yet in the class of the leader are compared with
    the members of other classes in their band.
 
 Classes are the connected components of the links found.
@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
+FINE = 600           # coordinates of the signatures that compare classes
+BLOCK = 256          # members of a band compared at once
 
 FIRST_RANKS = 2.0 ** -9  # lowest rank band; each next one is as wide as all before
 _UNIT = 2.0 ** -53
@@ -187,6 +189,53 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(Graph(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
 
 
+def fine_signatures(df: DataFrame, words: int) -> DataFrame:
+    """Per document FINE signature values of one byte each, to estimate similarities closely."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, data, bounds in text_blocks(batches):
+            sets = shingle_hashes(data, bounds, words)
+            elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            sig = mix(signatures(mix(elements), np.ones(len(elements)), owner, len(sets), FINE)).astype(np.uint8)
+            yield record_batch({"id": ids, "sig": pa.array([row.tobytes() for row in sig], pa.binary())})
+
+    return df.mapInArrow(run, f"id {type_of(df, 'id')}, sig binary")
+
+
+def _across_classes(members: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes within a band that look similar enough to be compared exactly.
+
+    Members outside the leader's class meet all other classes.  Bands are
+    dealt into blocks of bounded size, and two blocks at a time are compared
+    by signatures inside a task, so only promising pairs become rows.
+    """
+    least = FINE * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / FINE))
+    fine = fine_signatures(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
+    rows = members.join(fine, "id").select(
+        "band", (F.col("component") != F.col("main")).alias("stray"),
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block"), "id", "component", "n", "sig")
+    blocks = rows.groupBy("band", "stray", "block").agg(
+        *[F.collect_list(c).alias(c) for c in ("id", "component", "n", "sig")])
+    a = blocks.where("stray").select("band", "block", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "sig")])
+    b = blocks.select("band", F.col("block").alias("block_b"), "stray", "id", "component", "n", "sig")
+    both = a.join(b, "band").where(~F.col("stray") | (F.col("block") <= F.col("block_b"))).drop("band", "block", "block_b", "stray")
+    id_type = type_of(texts, "id")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple] = set()
+            for id_a, class_a, n_a, sig_a, id_b, class_b, n_b, sig_b in zip(*[c.to_pylist() for c in batch.columns]):
+                other = np.frombuffer(b"".join(sig_b), dtype=np.uint8).reshape(-1, FINE)
+                class_b, n_b = np.array(class_b), np.array(n_b)
+                for i, c, n, sig in zip(id_a, class_a, n_a, sig_a):
+                    near = (other == np.frombuffer(sig, dtype=np.uint8)).sum(axis=1) >= least
+                    near &= (class_b != c) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
+                    found.update((min(i, id_b[j]), max(i, id_b[j])) for j in np.flatnonzero(near))
+            kind = batch.schema.field(0).type.value_type
+            yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([x for _, x in found], kind)})
+
+    return both.mapInArrow(run, f"a {id_type}, b {id_type}").distinct()
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per document: ``class_id``, the smallest id of its near-duplicate class, and ``n_shingles``.
@@ -207,24 +256,23 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copies = firsts.where("id != first").select("id")
     members = (sigs.where("n > 0").join(copies, "id", "left_anti").dropDuplicates(["id"])
                .select("id", "n", F.explode("bands").alias("band")))
-    shared = members.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1")
-    members = cut_lineage(_join_hot(members, shared, ["band"], "id"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = cut_lineage(_join_hot(members, sizes, ["band"], "id"))
+    # The original of many copies shares more bands with them than they do with each other, so it leads its bands.
+    central = members.groupBy("id").agg((F.sum("size") + F.abs(F.hash("id") / 2.0 ** 31)).alias("weight"))
+    members = members.join(central, "id")
+    leads = members.groupBy("band").agg(F.max_by("id", "weight").alias("lead"))
+    members = cut_lineage(_join_hot(members.drop("weight"), leads, ["band"], "id"))
     pairs = members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     links = cut_lineage(_similar(pairs, texts, words, similarity))
     classes = cut_lineage(_components(links))
 
     # Bands whose members are still in several classes: compare across the classes.
     placed = members.where("size > 2").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    lead_class = placed.where("id = lead").select("band", F.col("component").alias("main"))
-    placed = _join_hot(placed.where("id != lead"), lead_class, ["band"], "id")
-    strays = placed.where("component != main").select(
-        "band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("class_a"))
-    others = placed.select("band", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("class_b"),
-                           (F.col("component") == F.col("main")).alias("in_main"))
-    across = (strays.join(others, "band")
-              .where((F.col("class_a") != F.col("class_b")) & (F.col("in_main") | (F.col("a") < F.col("b")))
-                     & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")))
-              .select("a", "b").distinct())
+    mixed = (placed.where("id = lead").select("band", F.col("component").alias("main"))
+             .join(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("band"), "band"))
+    across = _across_classes(_join_hot(placed, mixed, ["band"], "id"), texts, words, similarity)
     more = cut_lineage(_similar(across, texts, words, similarity))
     if not more.isEmpty():
         classes = cut_lineage(_components(links.unionByName(more)))
