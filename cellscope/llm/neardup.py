@@ -201,34 +201,39 @@ def fine_signatures(df: DataFrame, words: int) -> DataFrame:
     return df.mapInArrow(run, f"id {type_of(df, 'id')}, sig binary")
 
 
-def _across_classes(members: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+def _across_classes(members: DataFrame, bands: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Pairs (a, b) of different classes within a band that look similar enough to be compared exactly.
 
     Members outside the leader's class meet all other classes.  Bands are
     dealt into blocks of bounded size, and two blocks at a time are compared
-    by signatures inside a task, so only promising pairs become rows.
+    by signatures inside a task, so only promising pairs become rows, each
+    in the first band that it shares.
     """
+    columns = ("id", "component", "n", "sig", "bands")
     least = FINE * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / FINE))
     fine = fine_signatures(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
-    rows = members.join(fine, "id").select(
+    rows = members.join(fine.join(bands, "id"), "id").select(
         "band", (F.col("component") != F.col("main")).alias("stray"),
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block"), "id", "component", "n", "sig")
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block"), *columns)
     blocks = rows.groupBy("band", "stray", "block").agg(
-        *[F.collect_list(c).alias(c) for c in ("id", "component", "n", "sig")])
-    a = blocks.where("stray").select("band", "block", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n", "sig")])
-    b = blocks.select("band", F.col("block").alias("block_b"), "stray", "id", "component", "n", "sig")
-    both = a.join(b, "band").where(~F.col("stray") | (F.col("block") <= F.col("block_b"))).drop("band", "block", "block_b", "stray")
+        *[F.collect_list(c).alias(c) for c in columns])
+    a = blocks.where("stray").select("band", "block", *[F.col(c).alias(f"{c}_a") for c in columns])
+    b = blocks.select("band", F.col("block").alias("block_b"), "stray", *columns)
+    both = a.join(b, "band").where(~F.col("stray") | (F.col("block") <= F.col("block_b"))).select(
+        *[f"{c}_a" for c in columns], *columns, "band")
     id_type = type_of(texts, "id")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: set[tuple] = set()
-            for id_a, class_a, n_a, sig_a, id_b, class_b, n_b, sig_b in zip(*[c.to_pylist() for c in batch.columns]):
+            for row in zip(*[c.to_pylist() for c in batch.columns]):
+                id_a, class_a, n_a, sig_a, bands_a, id_b, class_b, n_b, sig_b, bands_b, band = row
                 other = np.frombuffer(b"".join(sig_b), dtype=np.uint8).reshape(-1, FINE)
-                class_b, n_b = np.array(class_b), np.array(n_b)
-                for i, c, n, sig in zip(id_a, class_a, n_a, sig_a):
+                class_b, n_b, bands_b = np.array(class_b), np.array(n_b), np.array(bands_b)
+                for i, c, n, sig, own in zip(id_a, class_a, n_a, sig_a, np.array(bands_a)):
                     near = (other == np.frombuffer(sig, dtype=np.uint8)).sum(axis=1) >= least
                     near &= (class_b != c) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
+                    near &= (bands_b == own).argmax(axis=1) == (own == band).argmax()
                     found.update((min(i, id_b[j]), max(i, id_b[j])) for j in np.flatnonzero(near))
             kind = batch.schema.field(0).type.value_type
             yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([x for _, x in found], kind)})
@@ -272,7 +277,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     mixed = (placed.where("id = lead").select("band", F.col("component").alias("main"))
              .join(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("band"), "band"))
-    across = _across_classes(_join_hot(placed, mixed, ["band"], "id"), texts, words, similarity)
+    across = _across_classes(_join_hot(placed, mixed, ["band"], "id"), sigs.select("id", "bands"),
+                             texts, words, similarity)
     more = cut_lineage(_similar(across, texts, words, similarity))
     if not more.isEmpty():
         classes = cut_lineage(_components(links.unionByName(more)))

@@ -60,7 +60,7 @@ def fit(texts: list[str], labels: list[int], cost: float = 1.0, rounds: int = 20
     """Fit on texts labelled 0 or 1; without examples of both classes every text scores 0.5."""
     y = np.array(labels)
     model = QualityModel(np.zeros(N_FEATURES), np.zeros(N_FEATURES), 0.0)
-    if y.min(initial=1) == y.max(initial=0):
+    if len(set(labels)) < 2:
         return model
     rows = []
     counts = np.full((2, N_FEATURES), prior)

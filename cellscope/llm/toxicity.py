@@ -86,43 +86,49 @@ def offending_sentences(model: ToxicityModel, text: str, least: float = 0.5) ->
     return [(int(a), int(b)) for a, b, x in zip(starts, ends, z) if x >= np.log(least / (1 - least))]
 
 
+def _features_of(text: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of sentences, each word's sentence, and the words' features."""
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    bounds = np.array([0, len(data)])
+    starts, _ = sentences(data, bounds)
+    at, features = word_features(data, bounds)
+    return len(starts), np.searchsorted(starts, at, side="right") - 1, features
+
+
 def fit(texts: list[str], labels: list[int], rounds: int = 100, rate: float = 0.5, penalty: float = 1.0
         ) -> ToxicityModel:
     """Fit word weights to document labels by gradient steps on the noisy-or likelihood.
 
     Weights are not negative; a feature needs about ``penalty`` documents
-    that nothing else explains to get one.
-
-    Without examples
-    of both classes every document gets the score of its sentences' bias.
+    that nothing else explains to get one.  Without examples of both classes
+    every document gets the score of its sentences' bias.
     """
     model = ToxicityModel(np.zeros(1 << FEATURE_BITS, dtype=np.float32), SENTENCE_BIAS)
     y = np.array(labels, dtype=np.float64)
-    if y.min(initial=1) == y.max(initial=0):
+    if len(set(labels)) < 2:
         return model
-    raw = [t.encode() for t in texts]
-    data = np.frombuffer(b"".join(raw), dtype=np.uint8)
-    bounds = np.concatenate([[0], np.cumsum([len(r) for r in raw])])
-    starts, owner = sentences(data, bounds)
-    at, features = word_features(data, bounds)
-    sentence = (np.searchsorted(starts, at, side="right") - 1).astype(np.int32)
     # Only features that toxic documents hold more often than chance explains can speak for toxicity.
-    words_of_doc = np.searchsorted(at, bounds)
     held = np.zeros((2, 1 << FEATURE_BITS))
     for i, label in enumerate(labels):
-        held[label, np.unique(features[words_of_doc[i]:words_of_doc[i + 1]])] += 1
+        held[label, np.unique(_features_of(texts[i])[2])] += 1
     odds = y.sum() / (len(y) - y.sum())
-    excess = held[1] - odds * held[0]
-    used = np.flatnonzero(excess > EVIDENCE * np.sqrt(held[1] + odds ** 2 * held[0]))
+    used = np.flatnonzero(held[1] - odds * held[0] > EVIDENCE * np.sqrt(held[1] + odds ** 2 * held[0]))
     number = np.full(1 << FEATURE_BITS, -1, dtype=np.int32)
     number[used] = np.arange(len(used))
-    column = number[features].ravel()
-    sentence = np.repeat(sentence, features.shape[1])[column >= 0]
-    column = column[column >= 0]
+    sentence, column, sizes = [], [], []
+    for text in texts:
+        n, of_word, features = _features_of(text)
+        found = number[features]
+        word, place = np.nonzero(found >= 0)
+        sentence.append((of_word[word] + sum(sizes[-1:])).astype(np.int32))
+        column.append(found[word, place])
+        sizes.append(n + sum(sizes[-1:]))
+    sentence, column = np.concatenate(sentence), np.concatenate(column)
+    owner = np.repeat(np.arange(len(y)), np.diff([0, *sizes]))
     share = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)  # both classes weigh the same
     w, squares, bias = np.zeros(len(used)), np.full(len(used), 1e-8), model.bias
     for _ in range(rounds):
-        z = np.bincount(sentence, w[column], len(starts)) + bias
+        z = np.bincount(sentence, w[column], len(owner)) + bias
         clean = np.exp(np.bincount(owner, _log_clean(z), len(y)))
         p = 1 - np.exp(_log_clean(z))
         pull = np.where(y == 1, clean / np.maximum(1 - clean, 1e-6), -1.0) * share
