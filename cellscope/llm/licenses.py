@@ -125,7 +125,7 @@ def _by_keyword() -> dict[str, list[Rule]]:
 
 _BASE = [(label, _words(phrase)) for phrase, label in PHRASES.items()]
 _BASE_KEYWORDS = ("cc", "general", "rights")
-_SIGNS = ("licen", "spdx", "public", "permission", "redistribution", "released", "warranty")
+_SIGNS = ("licen", "spdx", "cc by", "cc-by", "public", "permission", "redistribution", "released", "warranty")
 _WORD = re.compile(WORD_CHARS + "+")
 _IN_WORD = re.compile(WORD_CHARS)
 _UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
