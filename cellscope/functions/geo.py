@@ -95,17 +95,7 @@ def point_in_ring(lat: Column, lon: Column, ring: Column) -> Column:
     return (crossings % 2) == 1
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance on a 6371 km sphere, for data far from 55 degrees north."""
-    r = 6371.0
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlmb = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * r * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
 __all__ = [
     "KM_PER_DEG_LAT", "KM_PER_DEG_LON", "GEOHASH_ALPHABET", "planar_km", "grid_cell",
-    "neighbour_offsets", "geohash", "point_in_ring", "haversine_km",
+    "neighbour_offsets", "geohash", "point_in_ring",
 ]

@@ -15,12 +15,6 @@ def hash_bucket(cols: list[Column], seed: int, n: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed).cast("long"), *cols), F.lit(n)).cast("int")
 
 
-def hash_pick(cols: list[Column], seed: int, choices: list) -> Column:
-    """Repeatable pick from ``choices`` by seeded hash of ``cols``."""
-    idx = hash_bucket(cols, seed, len(choices))
-    return F.element_at(F.array(*[F.lit(c) for c in choices]), idx + 1)
-
-
 def padded(c: Column, width: int) -> Column:
     """Decimal text left-padded with '0' to ``width``; longer text is cut to its first ``width``."""
     return F.lpad(c.cast("string"), width, "0")
@@ -29,8 +23,3 @@ def padded(c: Column, width: int) -> Column:
 def cell_key(code: Column, lac: Column, cellid: Column, width: int = 5) -> Column:
     """Printable global cell key ``code-lac-cellid`` with zero-padded parts."""
     return F.concat(code.cast("string"), F.lit("-"), padded(lac, width), F.lit("-"), padded(cellid, width))
-
-
-def split_number(n: Column, base: int = 65536) -> tuple[Column, Column]:
-    """Split a number into (lac, cellid) as n div base and n mod base."""
-    return (F.floor(n / base)).cast("int"), F.pmod(n, F.lit(base)).cast("int")

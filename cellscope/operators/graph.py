@@ -13,6 +13,7 @@ bipartite graphs), as long as both columns share it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,6 @@ from pyspark.sql import functions as F
 from cellscope.session import cut_lineage
 
 
-class NotConvergedError(RuntimeError):
-    """An iterative algorithm hit its round limit before its fixed point."""
-
-
 @dataclass(frozen=True)
 class Graph:
     vertices: DataFrame  # id
@@ -158,7 +155,7 @@ def personalized_pagerank(g: Graph, source, reset: float = 0.15, max_iter: int =
 
 # ---------------------------------------------------------------- components
 
-def connected_components(g: Graph, max_iter: int = 60) -> DataFrame:
+def connected_components(g: Graph) -> DataFrame:
     """Weak components, label = smallest member id; isolated vertices alone.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -169,7 +166,7 @@ def connected_components(g: Graph, max_iter: int = 60) -> DataFrame:
          .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
     e = cut_lineage(e)
     n_prev = e.count()
-    for _ in range(max_iter):
+    while True:
         e2 = cut_lineage(_small_star(_large_star(e)))
         n2 = e2.count()
         if n2 == n_prev and e2.join(e, ["u", "v"], "left_anti").isEmpty():
@@ -177,7 +174,6 @@ def connected_components(g: Graph, max_iter: int = 60) -> DataFrame:
             return (g.vertices.select("id").distinct().join(labels, "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")))
         e, n_prev = e2, n2
-    raise NotConvergedError(f"connected components did not converge in {max_iter} rounds")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -208,12 +204,6 @@ def component_members(components: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("id")).alias("members"), F.count(F.lit(1)).alias("size"))
 
 
-def group_members(labeled: DataFrame) -> DataFrame:
-    """Sorted ids per ``component``, or per ``label`` when there is no component column."""
-    key = "component" if "component" in labeled.columns else "label"
-    return labeled.groupBy(F.col(key).alias("key")).agg(F.sort_array(F.collect_list("id")).alias("members"))
-
-
 def component_tail(components: DataFrame) -> DataFrame:
     """Components other than the giant one (most vertices, ties to the smaller label)."""
     sizes = component_sizes(components)
@@ -221,7 +211,7 @@ def component_tail(components: DataFrame) -> DataFrame:
     return sizes.join(giant, "component", "left_anti")
 
 
-def strongly_connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
+def strongly_connected_components(g: Graph) -> DataFrame:
     """Strong components, label = smallest member id.
 
     Each outer round trims vertices without in- or out-edges (their own
@@ -234,7 +224,7 @@ def strongly_connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
     active = cut_lineage(v_all)
     edges = cut_lineage(e_all)
     done: list[DataFrame] = []
-    for _ in range(max_iter):
+    while True:
         if active.isEmpty():
             return _union_all(done, v_all)
         edges = cut_lineage(edges.join(active.withColumnRenamed("id", "src"), "src", "left_semi")
@@ -247,11 +237,10 @@ def strongly_connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
             done.append(trimmed.select("id", F.col("id").alias("component")))
             active = cut_lineage(active.join(trimmed, "id", "left_anti"))
             continue
-        colour = _forward_min(active, edges, max_iter)
-        members = _backward_from_roots(colour, edges, max_iter)
+        colour = _forward_min(active, edges)
+        members = _backward_from_roots(colour, edges)
         done.append(members)
         active = cut_lineage(active.join(members, "id", "left_anti"))
-    raise NotConvergedError(f"strong components did not converge in {max_iter} rounds")
 
 
 def _union_all(parts: list[DataFrame], v_all: DataFrame) -> DataFrame:
@@ -263,9 +252,9 @@ def _union_all(parts: list[DataFrame], v_all: DataFrame) -> DataFrame:
     return out
 
 
-def _forward_min(active: DataFrame, edges: DataFrame, max_iter: int) -> DataFrame:
+def _forward_min(active: DataFrame, edges: DataFrame) -> DataFrame:
     colour = active.select("id", F.col("id").alias("c"))
-    for _ in range(max_iter):
+    while True:
         pushed = (edges.join(colour.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("c").alias("pc")))
         nxt = cut_lineage(colour.join(pushed, "id", "left")
@@ -273,10 +262,9 @@ def _forward_min(active: DataFrame, edges: DataFrame, max_iter: int) -> DataFram
         if nxt.where(F.col("chg")).isEmpty():
             return nxt.select("id", "c")
         colour = nxt.select("id", "c")
-    raise NotConvergedError("forward colouring did not converge")
 
 
-def _backward_from_roots(colour: DataFrame, edges: DataFrame, max_iter: int) -> DataFrame:
+def _backward_from_roots(colour: DataFrame, edges: DataFrame) -> DataFrame:
     # Edges inside one colour only, reversed: dst -> src.
     ce = (edges.join(colour.select(F.col("id").alias("src"), F.col("c").alias("cs")), "src")
           .join(colour.select(F.col("id").alias("dst"), F.col("c").alias("cd")), "dst")
@@ -284,7 +272,7 @@ def _backward_from_roots(colour: DataFrame, edges: DataFrame, max_iter: int) ->
     ce = cut_lineage(ce)
     reached = cut_lineage(colour.where(F.col("id") == F.col("c")).select("id", F.col("c").alias("component")))
     frontier = reached
-    for _ in range(max_iter):
+    while True:
         nxt = (ce.join(frontier.withColumnRenamed("id", "dst"), "dst")
                .where(F.col("c") == F.col("component"))
                .select(F.col("src").alias("id"), "component").distinct()
@@ -294,7 +282,6 @@ def _backward_from_roots(colour: DataFrame, edges: DataFrame, max_iter: int) ->
             return reached
         reached = cut_lineage(reached.unionByName(nxt))
         frontier = nxt
-    raise NotConvergedError("backward reachability did not converge")
 
 
 # ---------------------------------------------------------------- communities
@@ -367,7 +354,7 @@ def undirected_degree(g: Graph) -> DataFrame:
         "id", F.coalesce("d", F.lit(0)).cast("long").alias("degree"))
 
 
-def k_core(g: Graph, dedupe: bool = True, max_iter: int = 100) -> DataFrame:
+def k_core(g: Graph, dedupe: bool = True) -> DataFrame:
     """Core number of every vertex of the undirected graph; 0 when isolated.
 
     Iterates core(v) <- min(core(v), h-index of neighbours' cores) to its
@@ -388,7 +375,7 @@ def k_core(g: Graph, dedupe: bool = True, max_iter: int = 100) -> DataFrame:
     deg = adj.groupBy("v").agg(F.count(F.lit(1)).alias("core"))
     core = cut_lineage(deg.select(F.col("v").alias("id"), F.col("core").cast("long")))
     changed = core.select("id")
-    for _ in range(max_iter):
+    while True:
         # Only vertices next to a vertex whose value dropped can change.
         affected = adj.join(changed.withColumnRenamed("id", "u"), "u", "left_semi").select("v").distinct()
         nb = (adj.join(affected, "v", "left_semi")
@@ -408,7 +395,6 @@ def k_core(g: Graph, dedupe: bool = True, max_iter: int = 100) -> DataFrame:
         if changed.isEmpty():
             return (g.vertices.select("id").distinct().join(core, "id", "left")
                     .select("id", F.coalesce("core", F.lit(0)).cast("int").alias("kcore")))
-    raise NotConvergedError(f"k-core did not converge in {max_iter} rounds")
 
 
 # ---------------------------------------------------------------- paths and cycles
@@ -487,7 +473,7 @@ def bfs_paths(edges: DataFrame, from_id, to_id, max_path_length: int = 5) -> Dat
     return paths.select(*schema_cols, F.lit(depth).alias("hops"), "path")
 
 
-def landmark_hops(edges: DataFrame, landmarks: list, max_iter: int = 1000) -> DataFrame:
+def landmark_hops(edges: DataFrame, landmarks: list) -> DataFrame:
     """Shortest directed hop count from every vertex to each reachable landmark.
 
     A multi-source breadth-first search over reversed edges, one join per
@@ -503,7 +489,7 @@ def landmark_hops(edges: DataFrame, landmarks: list, max_iter: int = 1000) -> Da
         F.col("landmark").alias("id"), "landmark", F.lit(0).alias("hops"))
     reached = cut_lineage(start)
     frontier = reached
-    for h in range(1, max_iter + 1):
+    for h in count(1):
         nxt = (e.join(frontier.select(F.col("id").alias("dst"), "landmark"), "dst")
                .select(F.col("src").alias("id"), "landmark").distinct()
                .join(reached.select("id", "landmark"), ["id", "landmark"], "left_anti")
@@ -513,7 +499,6 @@ def landmark_hops(edges: DataFrame, landmarks: list, max_iter: int = 1000) -> Da
             return reached
         reached = cut_lineage(reached.unionByName(nxt))
         frontier = nxt
-    raise NotConvergedError("landmark search did not converge")
 
 
 # ---------------------------------------------------------------- ego networks

@@ -83,22 +83,6 @@ def asof_position(conn: DataFrame, pos: DataFrame, ttl_seconds: int = 3600) -> D
     return _finish(matched, conn)
 
 
-def forward_position(conn: DataFrame, pos: DataFrame, ttl_seconds: int = 3600,
-                     prefer_larger_id: bool = False) -> DataFrame:
-    """Earliest position of the same imsi at or after each connection, within the time-to-live.
-
-    Among equal times the smaller event_id wins unless ``prefer_larger_id``.
-    """
-    width = _check(ttl_seconds)
-    u = _union(conn, pos, width, [0, -1])
-    m = F.last("_p", ignorenulls=True).over(_forward(prefer_larger_id))
-    matched = (u.select("_side", "_ts", "_c", m.alias("_m"))
-               .where(F.col("_side") == 1)
-               .select("_c", F.when(F.col("_m.pos_ts") - F.col("_ts") <= F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"),
-                                    F.col("_m")).alias("_m")))
-    return _finish(matched, conn)
-
-
 def around_positions(conn: DataFrame, pos: DataFrame, ttl_seconds: int = 3600,
                      after_prefers_larger_id: bool = False) -> DataFrame:
     """Both the as-of match (``before``) and the forward match (``after``) of each connection.

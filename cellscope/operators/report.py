@@ -30,9 +30,12 @@ def subscriber_report(conn: DataFrame, pos: DataFrame, seed: int, window: tuple,
     cw = (F.col("ts") >= F.lit(window[0])) & (F.col("ts") < F.lit(window[1]))
     my_conn = conn.where(cw & (F.col("imsi") == s))
     my_pos = pos.where(cw & (F.col("imsi") == s))
+    # A connection just after the window's start may be placed by a position just before it.
+    placing = pos.where((F.col("imsi") == s) & (F.col("ts") < F.lit(window[1]))
+                        & (F.col("ts") >= F.lit(window[0]) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")))
     out = []
 
-    asof = placement.asof_position(my_conn.select("conn_id", "imsi", "ts", "type"), my_pos, ttl_seconds)
+    asof = placement.asof_position(my_conn.select("conn_id", "imsi", "ts", "type"), placing, ttl_seconds)
     out.append(_rows(asof.groupBy(F.col("pos_event_id").isNull().alias("hole")).count(), "connections",
                      F.when(F.col("hole"), "holes").otherwise("placed"), F.col("count")))
 

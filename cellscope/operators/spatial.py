@@ -15,10 +15,6 @@ from cellscope.functions import geo
 from cellscope.operators import graph
 from cellscope.session import broadcast_if_small
 
-# Largest zone table that may be paired with every station in one
-# all-pairs distance table; larger inputs should use within_radius.
-MAX_LANDMARKS = 10_000
-
 
 def circle_zones(zones: DataFrame) -> DataFrame:
     return zones.where(F.col("kind") == "circle")
@@ -32,15 +28,12 @@ def landmark_distance(points: DataFrame, landmarks: DataFrame, point_id: str = "
                       landmark_id: str = "zone_id") -> DataFrame:
     """Planar distance from every point with coordinates to every landmark centre.
 
-    The result is all (point, landmark) pairs by definition, so the landmark
-    side is broadcast after a size check and the join never shuffles points.
+    The result is all (point, landmark) pairs by definition; Spark picks the
+    join by the size of the sides.
     """
     lm = landmarks.select(landmark_id, "center_lat", "center_lon")
-    n = lm.count()
-    if n > MAX_LANDMARKS:
-        raise ValueError(f"{n} landmarks exceed the all-pairs bound {MAX_LANDMARKS}; use within_radius")
     pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_id, "lat", "lon")
-    return pts.join(F.broadcast(lm), how="cross").select(
+    return pts.join(lm, how="cross").select(
         point_id, landmark_id,
         geo.planar_km(F.col("lat"), F.col("lon"), F.col("center_lat"), F.col("center_lon")).alias("dist_km"))
 

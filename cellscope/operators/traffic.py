@@ -15,10 +15,6 @@ from cellscope.functions import calendar, geo
 
 CELL_KEY = ["code", "lac", "cellid"]
 
-# Distinct counts at or below this size are recounted exactly by
-# ``station_load_approx``; the sketch only estimates larger groups.
-EXACT_SMALL_COUNT = 100
-
 
 def time_slice(df: DataFrame, start, end, ts_col: str = "ts", ids: DataFrame | None = None,
                id_col: str = "imsi") -> DataFrame:
@@ -58,27 +54,15 @@ def station_load(stations: DataFrame, events: DataFrame, start, end) -> DataFram
             .select("id", "lat", "lon", "n_gprs", "uniq_ident"))
 
 
-def station_load_approx(stations: DataFrame, events: DataFrame, start, end,
-                        rsd: float = 0.01, exact_below: int = EXACT_SMALL_COUNT) -> DataFrame:
-    """As :func:`station_load`, with sketch-based distinct owners.
+def station_load_approx(stations: DataFrame, events: DataFrame, start, end, log_entries: int = 14) -> DataFrame:
+    """As :func:`station_load`, with distinct owners from one theta sketch per cell key.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` estimates the
-    distinct owners per key in one pass.  Keys whose estimate is small are
-    recounted exactly from their own (few) rows, so small counts are exact.
+    A sketch of ``2 ** log_entries`` entries is exact up to about that many
+    owners and within one or two percent beyond.
     """
-    hits = time_slice(events, start, end, "timestamp")
-    approx = hits.groupBy(*CELL_KEY).agg(
+    load = time_slice(events, start, end, "timestamp").groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).alias("n_gprs"),
-        F.approx_count_distinct("identificator", rsd).alias("approx_ident"),
-    )
-    # Generous margin: an estimate up to twice the bound is recounted.
-    small_keys = approx.where(F.col("approx_ident") <= 2 * exact_below).select(*CELL_KEY)
-    exact_small = (hits.join(small_keys, CELL_KEY, "left_semi")
-                   .groupBy(*CELL_KEY)
-                   .agg(F.count_distinct("identificator").alias("exact_ident")))
-    load = (approx.join(exact_small, CELL_KEY, "left")
-            .select(*CELL_KEY, "n_gprs",
-                    F.coalesce("exact_ident", "approx_ident").alias("uniq_ident")))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("identificator", log_entries)), F.lit(0)).alias("uniq_ident"))
     return (stations.select("id", "lat", "lon", *CELL_KEY)
             .join(load, CELL_KEY, "inner")
             .select("id", "lat", "lon", "n_gprs", "uniq_ident"))

@@ -67,7 +67,9 @@ def unusual_apns(conn: DataFrame, split_ts, max_share: float = 0.01) -> DataFram
     hist = g.where(F.col("ts") < F.lit(split_ts))
     cur = g.where(F.col("ts") >= F.lit(split_ts))
     per = hist.groupBy("imsi", "apn").agg(F.count(F.lit(1)).alias("h"))
-    tot = hist.groupBy("imsi").agg(F.count(F.lit(1)).alias("ht"))
+    # Sessions without an APN belong to the history too.
+    tot = (conn.where((F.col("type") == "GPRS") & (F.col("ts") < F.lit(split_ts)))
+           .groupBy("imsi").agg(F.count(F.lit(1)).alias("ht")))
     now = cur.groupBy("imsi", "apn").agg(F.count(F.lit(1)).alias("n_current"))
     return (now.join(tot, "imsi").join(per, ["imsi", "apn"], "left")
             .select("imsi", "apn", "n_current",

@@ -502,7 +502,8 @@ def text_lines_head(spark, data_dir, n: int = 10, uri: str | None = None):
 def connections_ingest(spark, data_dir, table_uri: str | None = None):
     lines = _t(spark, data_dir, "cdr_lines")
     table_uri = table_uri or fresh_dir(spark, "connections_table")
-    ingest.cdr_rejects(lines).write.mode("overwrite").parquet(table_uri.rstrip("/") + "_rejects")
+    ingest.cdr_rejects(lines).write.mode("overwrite").parquet(
+        ingest.load_folder(lines, table_uri.rstrip("/") + "_rejects"))
     return ingest.upsert_by_key(ingest.parse_cdr_lines(lines), table_uri, ["conn_id"])
 
 

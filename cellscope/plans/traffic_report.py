@@ -15,10 +15,9 @@ from pyspark.sql import SparkSession
 from cellscope.plans import jobs
 
 
-def choose_master(argv: list[str]) -> str:
-    if len(argv) > 2 and argv[2]:
-        return argv[2]
-    return os.environ.get("SPARK_MASTER", "local[*]")
+def choose_master(argv: list[str]) -> str | None:
+    """The master named as an argument or in SPARK_MASTER; None leaves it to spark-submit."""
+    return argv[2] if len(argv) > 2 and argv[2] else os.environ.get("SPARK_MASTER")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,8 +26,10 @@ def main(argv: list[str] | None = None) -> int:
         print(__doc__)
         return 2
     data_dir = argv[1]
-    spark = (SparkSession.builder.appName("cellscope-traffic-report").master(choose_master(argv))
-             .config("spark.sql.session.timeZone", "UTC").getOrCreate())
+    builder = SparkSession.builder.appName("cellscope-traffic-report").config("spark.sql.session.timeZone", "UTC")
+    if master := choose_master(argv):
+        builder = builder.master(master)
+    spark = builder.getOrCreate()
     try:
         jobs.station_preview(spark, data_dir).show(truncate=False)
         jobs.cell_traffic_top(spark, data_dir).show(truncate=False)

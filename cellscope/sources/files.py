@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def range_table(spark: SparkSession, n: int) -> DataFrame:
-    """Integer range ``id`` with ``value = id * 10``."""
-    return spark.range(n).select("id", (F.col("id") * 10).alias("value"))
-
-
 def parquet_roundtrip(df: DataFrame, uri: str) -> DataFrame:
     """Overwrite a Parquet folder with ``df`` and read it back."""
     df.write.mode("overwrite").parquet(uri)

@@ -8,6 +8,9 @@ with a reason instead of being silently dropped.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,6 +125,13 @@ def upsert_by_key(new: DataFrame, table_uri: str, key: list[str]) -> DataFrame:
     return spark.read.schema(new.schema).parquet(out)
 
 
+def load_folder(source: DataFrame, base_uri: str) -> str:
+    """Part of ``base_uri`` for one load: the same input files give the same part, so a rerun replaces its own."""
+    files = sorted(source.inputFiles())
+    name = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16] if files else uuid.uuid4().hex[:16]
+    return f"{base_uri.rstrip('/')}/load={name}"
+
+
 def gprs_validity(events: DataFrame) -> Column:
     """Reason a data-session hit is invalid, or null when valid."""
     return (F.when(F.col("timestamp").isNull(), "null_timestamp")
@@ -136,7 +146,8 @@ def ingest_gprs_by_day(events: DataFrame, store_uri: str, quarantine_uri: str) -
     Range partitioning on (day, cell key, time) spreads a busy day over
     many tasks, each writing one sorted run; dynamic partition overwrite
     replaces only the days present in the input, so a rerun yields the same
-    store.  Invalid rows go to the quarantine folder with their reason.
+    store.  Invalid rows go to the load's own part of the quarantine folder
+    with their reason.  Returns the rows of the loaded days.
     """
     tagged = events.select("*", gprs_validity(events).alias("reason"))
     valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("day", F.to_date("timestamp"))
@@ -145,6 +156,8 @@ def ingest_gprs_by_day(events: DataFrame, store_uri: str, quarantine_uri: str) -
      .sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(store_uri))
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_uri)
-    return events.sparkSession.read.parquet(store_uri).select(
+    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        load_folder(events, quarantine_uri))
+    days = [r["day"] for r in valid.select("day").distinct().collect()]
+    return events.sparkSession.read.parquet(store_uri).where(F.col("day").isin(days)).select(
         "timestamp", "identificator", "code", "lac", "cellid", "day")

@@ -40,13 +40,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def connections(spark: SparkSession, root: str) -> DataFrame:
-    """Connections with each delivered-twice ``conn_id`` kept once."""
-    return read_table(spark, root, "connections").dropDuplicates(["conn_id"])
+    """Connections with each delivered-twice ``conn_id`` kept once.
+
+    Copies are identical, so the columns that queries filter by can be part
+    of the key; their filters then reach the scan.
+    """
+    return read_table(spark, root, "connections").dropDuplicates(["conn_id", "imsi", "ts", "type"])
 
 
 def positions(spark: SparkSession, root: str) -> DataFrame:
     """Positions with each delivered-twice ``event_id`` kept once."""
-    return read_table(spark, root, "positions").dropDuplicates(["event_id"])
+    return read_table(spark, root, "positions").dropDuplicates(["event_id", "imsi", "ts", "cgi"])
 
 
 def station_hourly(spark: SparkSession, root: str) -> DataFrame:

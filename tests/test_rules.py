@@ -87,3 +87,28 @@ def test_format_keys_example(spark):
     r = df.select(keys.cell_key(F.col("code"), F.col("lac"), F.col("cellid")).alias("k"),
                   keys.padded(F.col("big"), 5).alias("cut")).first()
     assert r.k == "99901-01003-00042" and r.cut == "12345"
+
+
+def test_unusual_apns_count_sessions_without_apn_as_history(spark):
+    from datetime import datetime
+
+    from cellscope.operators import usage
+
+    rows = [(1, 7, datetime(2026, 1, 1), "GPRS", None), (2, 7, datetime(2026, 3, 1), "GPRS", "new")]
+    conn = spark.createDataFrame(rows, "conn_id long, imsi long, ts timestamp, type string, apn string")
+    assert [tuple(r) for r in usage.unusual_apns(conn, datetime(2026, 2, 1)).collect()] == [(7, "new", 1, 0.0)]
+
+
+def test_k_core_of_a_long_chain(spark):
+    from cellscope.operators import graph
+
+    edges = spark.range(24).selectExpr("id AS src", "id + 1 AS dst")
+    cores = graph.k_core(graph.Graph(spark.range(25), edges)).collect()
+    assert len(cores) == 25 and {r.kcore for r in cores} == {1}
+
+
+def test_filters_reach_the_scan_of_tables_with_copies(spark):
+    from cellscope.sources import tables
+
+    df = tables.connections(spark, data_dir("sf0.001")).where("imsi = 1 AND type = 'GSM'")
+    assert "EqualTo(imsi,1)" in df._jdf.queryExecution().executedPlan().toString()

@@ -153,9 +153,8 @@ def test_frequent_routes_match_brute_force(spark, positions):
     assert got == want
 
 
-def test_landmark_distance_bound(spark):
+def test_landmark_distance_takes_any_number_of_landmarks(spark):
     pts = spark.createDataFrame([(1, 55.7, 37.6)], "id int, lat double, lon double")
-    lm = spark.range(spatial.MAX_LANDMARKS + 1).select(
+    lm = spark.range(10_500).select(
         F.col("id").cast("int").alias("zone_id"), F.lit(55.7).alias("center_lat"), F.lit(37.6).alias("center_lon"))
-    with pytest.raises(ValueError):
-        spatial.landmark_distance(pts, lm)
+    assert spatial.landmark_distance(pts, lm).where("dist_km = 0").count() == 10_500
