@@ -76,9 +76,12 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known, at, reach = sorted(found), 0, 0  # reach: where the last known span that starts before the candidate's end ends
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and looks_random(m[0]):
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= m.start() and looks_random(m[0]):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
