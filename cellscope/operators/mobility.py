@@ -7,7 +7,7 @@ bins are dropped, so no group ever emits more than max_bin^2 pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions import calendar, geo
@@ -98,12 +98,20 @@ def uncrowded(pres: DataFrame, max_bin: int = MAX_BIN, key: tuple[str, str] = ("
     return pres.join(occ, list(key), "left_semi")
 
 
-def colocation(pos: DataFrame, slot_seconds: int = SLOT_SECONDS, max_bin: int = MAX_BIN) -> DataFrame:
-    """(a, b, cgi, time_bin) for subscribers a < b in one uncrowded cell and bin."""
+def colocation(pos: DataFrame, slot_seconds: int = SLOT_SECONDS, max_bin: int = MAX_BIN,
+               seeds: DataFrame | None = None) -> DataFrame:
+    """(a, b, cgi, time_bin) for subscribers a < b in one uncrowded cell and bin.
+
+    With ``seeds`` (a column ``imsi``), only pairs that hold a seed.
+    """
     kept = uncrowded(presence(pos, slot_seconds), max_bin)
-    l = kept.select(F.col("imsi").alias("a"), "cgi", "time_bin")
-    r = kept.select(F.col("imsi").alias("b"), "cgi", "time_bin")
-    return l.join(r, ["cgi", "time_bin"]).where(F.col("a") < F.col("b")).select("a", "b", "cgi", "time_bin")
+    if seeds is None:
+        l = kept.select(F.col("imsi").alias("a"), "cgi", "time_bin")
+        r = kept.select(F.col("imsi").alias("b"), "cgi", "time_bin")
+        return l.join(r, ["cgi", "time_bin"]).where(F.col("a") < F.col("b")).select("a", "b", "cgi", "time_bin")
+    l = kept.join(seeds.select("imsi").distinct(), "imsi", "left_semi").select(F.col("imsi").alias("seed"), "cgi", "time_bin")
+    pairs = l.join(kept, ["cgi", "time_bin"]).where(F.col("seed") != F.col("imsi"))
+    return pairs.select(F.least("seed", "imsi").alias("a"), F.greatest("seed", "imsi").alias("b"), "cgi", "time_bin").distinct()
 
 
 def cell_neighbours(stations: DataFrame, km: float = 1.0) -> DataFrame:
@@ -131,9 +139,16 @@ def colocation_neighbors(pos: DataFrame, stations: DataFrame, km: float = 1.0,
 
 
 def co_travel(coloc: DataFrame, min_cells: int = 2, min_days: int = 2) -> DataFrame:
-    """Pairs co-located in at least ``min_cells`` distinct cells and ``min_days`` distinct UTC days."""
+    """Pairs co-located in at least ``min_cells`` distinct cells and ``min_days`` distinct UTC days.
+
+    A pair's cells and days are few, so both are counted as sets in one
+    pass; two distinct counts would double the table of pairs.
+    """
+    def n(column) -> Column:
+        return F.size(F.collect_set(column)).cast("long")
+
     return (coloc.groupBy("a", "b")
-            .agg(F.count_distinct("cgi").alias("n_cells"), F.count_distinct(F.to_date("time_bin")).alias("n_days"))
+            .agg(n("cgi").alias("n_cells"), n(F.to_date("time_bin")).alias("n_days"))
             .where((F.col("n_cells") >= min_cells) & (F.col("n_days") >= min_days)))
 
 

@@ -26,7 +26,11 @@ def gsm_calls(conn: DataFrame) -> DataFrame:
 
 def apn_edges(conn: DataFrame) -> DataFrame:
     """Subscriber -> APN edges weighted by sessions and summed non-null bytes."""
-    return (gprs(conn).groupBy(F.col("imsi").alias("src"), F.col("apn").alias("dst"))
+    return _sessions_by_apn(gprs(conn))
+
+
+def _sessions_by_apn(sessions: DataFrame) -> DataFrame:
+    return (sessions.groupBy(F.col("imsi").alias("src"), F.col("apn").alias("dst"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes")))
 
@@ -45,17 +49,23 @@ def apn_pagerank(conn: DataFrame, reset: float = 0.15, max_iter: int = 10) -> Da
 
 
 def top_apns(conn: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` APNs per subscriber by sessions, ties to more bytes then the smaller name."""
-    e = apn_edges(conn)
-    w = Window.partitionBy("src").orderBy(F.desc("sessions"), F.desc("bytes"), "dst")
+    """Top ``k`` APNs per subscriber by sessions, ties to more bytes then the smaller name.
+
+    Sessions without a recorded APN are ranked as one entry with a null name.
+    """
+    e = _sessions_by_apn(conn.where(F.col("type") == "GPRS").withColumn("apn", F.lower("apn")))
+    w = Window.partitionBy("src").orderBy(F.desc("sessions"), F.desc("bytes"), F.asc_nulls_last("dst"))
     return (e.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
             .select(F.col("src").alias("imsi"), F.col("rank").cast("int").alias("rank"),
                     F.col("dst").alias("apn"), "sessions", "bytes"))
 
 
 def apn_fanout(conn: DataFrame, min_apns: int = 5) -> DataFrame:
-    """(imsi, clock hour) with sessions to at least ``min_apns`` distinct APNs."""
-    g = gprs(conn).select("imsi", "apn", calendar.hour_start(F.col("ts")).alias("window_start"))
+    """(imsi, clock hour) with sessions to at least ``min_apns`` distinct APNs.
+
+    ``n_sessions`` counts all data sessions of the hour, also those without a recorded APN.
+    """
+    g = conn.where(F.col("type") == "GPRS").select("imsi", F.lower("apn").alias("apn"), calendar.hour_start(F.col("ts")).alias("window_start"))
     return (g.groupBy("imsi", "window_start")
             .agg(F.count_distinct("apn").alias("n_apns"), F.count(F.lit(1)).alias("n_sessions"))
             .where(F.col("n_apns") >= min_apns))
@@ -144,7 +154,8 @@ def foreign_session_bursts(placed_sessions: DataFrame, conn: DataFrame, pos: Dat
     """Hours with at least ``min_sessions`` sessions from an unknown LAC on a never-used APN.
 
     ``placed_sessions`` are data sessions at or after the split with the
-    matched position's ``lac``; history is everything before the split.
+    matched position's ``lac``; history is everything before the split.  A
+    session without a recorded APN matches no APN used before.
     """
     known_lac = pos.where(F.col("ts") < F.lit(split_ts)).select("imsi", "lac").distinct()
     known_apn = gprs(conn).where(F.col("ts") < F.lit(split_ts)).select("imsi", "apn").distinct()

@@ -373,8 +373,9 @@ def teleports(spark, data_dir, max_kmh: float = 200.0):
     return mobility.teleports(_pos(spark, data_dir), max_kmh)
 
 
-def co_travel(spark, data_dir):
-    return mobility.co_travel(mobility.colocation(_pos(spark, data_dir)))
+def co_travel(spark, data_dir, seeds: DataFrame | None = None):
+    """Co-travelling pairs; with ``seeds`` (a column ``imsi``), only those that hold a seed."""
+    return mobility.co_travel(mobility.colocation(_pos(spark, data_dir), seeds=seeds))
 
 
 def co_travel_without_calls(spark, data_dir):
@@ -540,8 +541,9 @@ def anomaly_score_stream(spark, data_dir, as_of: dt.datetime = AS_OF, out_uri: s
     from cellscope.streaming import jobs as streams
 
     out = out_uri or fresh_dir(spark, "anomaly_stream")
-    # The baseline is computed once and stored, so it stays fixed while the stream runs.
-    anomaly.mad_baseline(_hourly(spark, data_dir), as_of).write.mode("overwrite").parquet(out + "/baseline")
+    # The baseline is computed once and stored, so it stays fixed while the stream runs and when it restarts.
+    if not streams.table_exists(spark, out + "/baseline/_SUCCESS"):
+        anomaly.mad_baseline(_hourly(spark, data_dir), as_of).write.mode("overwrite").parquet(out + "/baseline")
     baseline = spark.read.parquet(out + "/baseline")
     return streams.anomaly_score_stream(spark, tables.table_path(data_dir, "station_hourly"), baseline, as_of,
                                         out + "/table", out + "/checkpoint")

@@ -1,3 +1,3 @@
 WITH c AS (SELECT DISTINCT ON (conn_id) * FROM connections)
 SELECT imsi, date_trunc('hour', ts) AS window_start, count(DISTINCT lower(apn)) AS n_apns, count(*) AS n_sessions
-FROM c WHERE type = 'GPRS' AND apn IS NOT NULL GROUP BY ALL HAVING count(DISTINCT lower(apn)) >= 5
+FROM c WHERE type = 'GPRS' GROUP BY ALL HAVING count(DISTINCT lower(apn)) >= 5

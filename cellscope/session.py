@@ -27,14 +27,18 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise a
-    folder under the SQL warehouse, which is shared storage on a cluster.
+    folder under the SQL warehouse.  A cluster whose warehouse is a local
+    folder has no shared storage to fall back to, which is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         base = configured.rstrip("/")
     else:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cellscope"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        base = warehouse.rstrip("/") + "/_cellscope"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base + "/rdd")
     return base

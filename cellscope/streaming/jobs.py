@@ -17,10 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellscope import schemas
 from cellscope.operators import anomaly
-from cellscope.session import broadcast_if_small
 
 
-def _table_exists(spark: SparkSession, uri: str) -> bool:
+def table_exists(spark: SparkSession, uri: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,6 +37,12 @@ def _source(spark: SparkSession, schema, source_uri: str, max_files_per_trigger:
     return reader.parquet(source_uri)
 
 
+def _same_days(spark: SparkSession, table_uri: str, batch: DataFrame) -> DataFrame:
+    """The table's rows of the few days that a batch holds; other day partitions are not read."""
+    days = [r.day for r in batch.select("day").distinct().collect()]
+    return spark.read.parquet(table_uri).where(F.col("day").isin(days))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -56,10 +61,8 @@ def positions_dedup_batch(table_uri: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         b = batch.dropDuplicates(["event_id"]).withColumn("day", F.to_date("ts"))
-        if _table_exists(spark, table_uri):
-            days = b.select("day").distinct()
-            seen = (spark.read.parquet(table_uri).select("day", "event_id")
-                    .join(broadcast_if_small(days), "day", "left_semi"))
+        if table_exists(spark, table_uri):
+            seen = _same_days(spark, table_uri, b).select("day", "event_id")
             b = b.join(seen, ["day", "event_id"], "left_anti")
         b.write.mode("append").partitionBy("day").parquet(table_uri)
 
@@ -130,10 +133,11 @@ def anomaly_score_stream(spark: SparkSession, source_uri: str, baseline: DataFra
     cols = ["station_id", "hour_ts", "x_new", "x_base", "delta", "ratio", "z_mad"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(*cols).dropDuplicates(["station_id", "hour_ts"])
-        if _table_exists(spark, table_uri):
-            b = b.join(spark.read.parquet(table_uri).select("station_id", "hour_ts"), ["station_id", "hour_ts"], "left_anti")
-        b.write.mode("append").parquet(table_uri)
+        b = batch.select(*cols, F.to_date("hour_ts").alias("day")).dropDuplicates(["station_id", "hour_ts"])
+        if table_exists(spark, table_uri):
+            scored_before = _same_days(spark, table_uri, b).select("station_id", "hour_ts")
+            b = b.join(scored_before, ["station_id", "hour_ts"], "left_anti")
+        b.write.mode("append").partitionBy("day").parquet(table_uri)
 
     q = (scored.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_uri).trigger(availableNow=True).start())
