@@ -13,8 +13,8 @@ exactly, without forming all pairs of a band's members:
 
 1. texts with equal elements collapse to the first of them;
 2. every member of a band is compared with its most central one, the leader;
-3. members that are not yet in the class of the leader are compared with
-   the members of other classes in their band.
+3. members that are not in the group of the leader are compared with the
+   members of other groups in their band.
 
 Classes are the connected components of the links found.
 """
@@ -30,15 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm.steps import Steps
 from cellscope.llm.text import find_words, id_and_text, mix, record_batch, text_blocks, type_of, word_hashes
 from cellscope.operators.graph import Graph, connected_components
-from cellscope.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
-FINE = 600           # coordinates of the signatures that compare classes
+FINE = 600           # coordinates of the signatures that compare groups
 BLOCK = 256          # members of a band compared at once
 
 FIRST_RANKS = 2.0 ** -9  # lowest rank band; each next one is as wide as all before
@@ -124,26 +124,28 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.n
     return out
 
 
+def band_hashes(elements: np.ndarray, owner: np.ndarray, n: int, bands: int, rows: int) -> pa.Array:
+    """One hash per band of each set's signature, as lists."""
+    sig = signatures(mix(elements), np.ones(len(elements)), owner, n, bands * rows).reshape(-1, bands, rows)
+    out = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
+    for i in range(rows):
+        out = mix(out ^ sig[:, :, i])
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(out.ravel().view(np.int64)))
+
+
 def document_signatures(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Per document: number of distinct shingles, a 128-bit key of the set, and one hash per band."""
-    k = bands * rows
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, bounds in text_blocks(batches):
             sets = shingle_hashes(data, bounds, words)
             n = np.array([len(s) for s in sets])
             elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), n)
-            sig = signatures(mix(elements), np.ones(len(elements)), owner, len(sets), k).reshape(-1, bands, rows)
-            band = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
-            for i in range(rows):
-                band = mix(band ^ sig[:, :, i])
             ends = np.concatenate([[0], np.cumsum(n)])
             sums = [np.concatenate([[0], np.cumsum(mix(elements + np.uint64(s)))]).astype(np.uint64) for s in (1, 2)]
             keys = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands),
-                                             pa.array(band.ravel().view(np.int64)))
-            yield record_batch({id_col: ids, "n": n.astype(np.int64), "k1": keys[0], "k2": keys[1], "bands": lists})
+            yield record_batch({id_col: ids, "n": n.astype(np.int64), "k1": keys[0], "k2": keys[1],
+                                "bands": band_hashes(elements, owner, len(sets), bands, rows)})
 
     return id_and_text(df, id_col, text_col).mapInArrow(
         run, f"`{id_col}` {type_of(df, id_col)}, n bigint, k1 bigint, k2 bigint, bands array<bigint>")
@@ -172,7 +174,7 @@ def _join_hot(left: DataFrame, right: DataFrame, keys: list[str], spread: str, h
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose exact Jaccard similarity is high enough."""
+    """The rows of pairs (a, b) whose exact Jaccard similarity is high enough."""
     taking_part = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = shingle_sets(texts.join(taking_part, "id", "left_semi"), "id", "text", words)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -181,64 +183,90 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
     # Jaccard = common / (sizes - common)
     return (both.where(F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y")))
             .withColumn("common", F.size(F.array_intersect("x", "y")))
-            .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select("a", "b"))
+            .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select(pairs.columns))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return connected_components(Graph(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+def _led_bands(firsts: DataFrame) -> DataFrame:
+    """A row for each document in each band that it shares, with the band's size and leader.
 
+    The original of many copies shares more bands with them than they do
+    with each other, so the member with the most company leads.
+    """
+    members = firsts.where("bands IS NOT NULL").select("id", "n", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    company = _join_hot(members, sizes, ["band"], "id").groupBy("id").agg(
+        F.first("n").alias("n"), F.collect_set(F.struct("band", "size")).alias("own"))
+    weight = F.aggregate("own.size", F.lit(0).cast("long"), lambda total, size: total + size) + F.abs(F.hash("id") / 2.0 ** 31)
+    members = company.select("id", "n", weight.alias("weight"), F.inline("own"))
+    leads = members.groupBy("band").agg(F.max_by("id", "weight").alias("lead"), F.max("weight").alias("lead_weight"))
+    return _join_hot(members.drop("weight"), leads, ["band"], "id")
 
-def fine_signatures(df: DataFrame, words: int) -> DataFrame:
-    """Per document FINE signature values of one byte each, to estimate similarities closely."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, data, bounds in text_blocks(batches):
-            sets = shingle_hashes(data, bounds, words)
-            elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            sig = mix(signatures(mix(elements), np.ones(len(elements)), owner, len(sets), FINE)).astype(np.uint8)
-            yield record_batch({"id": ids, "sig": pa.array([row.tobytes() for row in sig], pa.binary())})
 
-    return df.mapInArrow(run, f"id {type_of(df, 'id')}, sig binary")
+def _groups(links: DataFrame) -> DataFrame:
+    """A group for each linked document: its weightiest leader, that one's own leader, and so on for a few steps.
+
+    Documents of one group are in one class; a class may have several groups.
+    """
+    groups = links.groupBy(F.col("b").alias("id")).agg(F.max_by("a", "lead_weight").alias("group"))
+    for _ in range(2):
+        up = groups.select(F.col("id").alias("group"), F.col("group").alias("next"))
+        groups = _join_hot(groups, up, ["group"], "id", "left").select("id", F.coalesce("next", "group").alias("group"))
+    return groups
 
 
-def _across_classes(members: DataFrame, bands: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different classes within a band that look similar enough to be compared exactly.
+def _across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, similarity: float,
+                   bands: int, rows: int, steps: Steps) -> DataFrame:
+    """Pairs (a, b) of different groups within a band that look similar enough to be compared exactly.
 
-    Members outside the leader's class meet all other classes.  Bands are
+    Members outside the leader's group meet all other groups.  Bands are
     dealt into blocks of bounded size, and two blocks at a time are compared
     by signatures inside a task, so only promising pairs become rows, each
     in the first band that it shares.
     """
-    columns = ("id", "component", "n", "sig", "bands")
-    least = FINE * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / FINE))
-    fine = fine_signatures(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
-    rows = members.join(fine.join(bands, "id"), "id").select(
-        "band", (F.col("component") != F.col("main")).alias("stray"),
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block"), *columns)
-    blocks = rows.groupBy("band", "stray", "block").agg(
-        *[F.collect_list(c).alias(c) for c in columns])
+    placed = members.where("size > 2").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    mixed = placed.groupBy("band").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.max(F.when(F.col("id") == F.col("lead"), F.col("group"))).alias("main")).where("low != high")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    places = _join_hot(placed, mixed.select("band", "main"), ["band"], "id").groupBy("id", "n", "group").agg(
+        F.collect_set(F.struct("band", (F.col("group") != F.col("main")).alias("stray"), block)).alias("places"))
+    seen = texts.join(places, "id").select(F.struct("id", "n", "group", "places").alias("doc"), "text")
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, data, bounds in text_blocks(batches):
+            sets = shingle_hashes(data, bounds, words)
+            elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            sig = mix(signatures(mix(elements), np.ones(len(elements)), owner, len(sets), FINE)).astype(np.uint8)
+            yield record_batch({"doc": docs, "sig": pa.array([row.tobytes() for row in sig], pa.binary()),
+                                "bands": band_hashes(elements, owner, len(sets), bands, rows)})
+
+    signed = seen.mapInArrow(sign, f"doc {type_of(seen, 'doc')}, sig binary, bands array<bigint>")
+    columns = ("id", "group", "n", "sig", "bands")
+    blocks = steps.save(signed.select("doc.id", "doc.n", "doc.group", "sig", "bands", F.inline("doc.places"))
+                        .groupBy("band", "stray", "block").agg(*[F.collect_list(c).alias(c) for c in columns]))
     a = blocks.where("stray").select("band", "block", *[F.col(c).alias(f"{c}_a") for c in columns])
     b = blocks.select("band", F.col("block").alias("block_b"), "stray", *columns)
     both = a.join(b, "band").where(~F.col("stray") | (F.col("block") <= F.col("block_b"))).select(
         *[f"{c}_a" for c in columns], *columns, "band")
+    least = FINE * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / FINE))
     id_type = type_of(texts, "id")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: set[tuple] = set()
             for row in zip(*[c.to_pylist() for c in batch.columns]):
-                id_a, class_a, n_a, sig_a, bands_a, id_b, class_b, n_b, sig_b, bands_b, band = row
+                id_a, group_a, n_a, sig_a, bands_a, id_b, group_b, n_b, sig_b, bands_b, band = row
                 other = np.frombuffer(b"".join(sig_b), dtype=np.uint8).reshape(-1, FINE)
-                class_b, n_b, bands_b = np.array(class_b), np.array(n_b), np.array(bands_b)
-                for i, c, n, sig, own in zip(id_a, class_a, n_a, sig_a, np.array(bands_a)):
+                group_b, n_b, bands_b = np.array(group_b), np.array(n_b), np.array(bands_b)
+                for i, g, n, sig, own in zip(id_a, group_a, n_a, sig_a, np.array(bands_a)):
                     near = (other == np.frombuffer(sig, dtype=np.uint8)).sum(axis=1) >= least
-                    near &= (class_b != c) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
+                    near &= (group_b != g) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
                     near &= (bands_b == own).argmax(axis=1) == (own == band).argmax()
                     found.update((min(i, id_b[j]), max(i, id_b[j])) for j in np.flatnonzero(near))
             kind = batch.schema.field(0).type.value_type
             yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([x for _, x in found], kind)})
 
-    return both.mapInArrow(run, f"a {id_type}, b {id_type}").distinct()
+    return both.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -251,37 +279,20 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     without words are alone in their class.  Ids should be unique: rows
     that repeat an id repeat its result.
     """
+    steps = Steps(df.sparkSession, "near_duplicates")
     texts = id_and_text(df, id_col, text_col).toDF("id", "text")
-    sigs = cut_lineage(document_signatures(texts, "id", "text", words, bands, rows))
+    sigs = steps.save(document_signatures(texts, "id", "text", words, bands, rows))
     equal = (sigs.where("n > 0").groupBy("k1", "k2").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
              .where("copies > 1").drop("copies"))
-    firsts = _join_hot(sigs.select("id", "n", "k1", "k2"), equal, ["k1", "k2"], "id", "left").select(
-        "id", "n", F.when(F.col("n") > 0, F.coalesce("first", "id")).otherwise(F.col("id")).alias("first"))
-    firsts = cut_lineage(firsts)
-    copies = firsts.where("id != first").select("id")
-    members = (sigs.where("n > 0").join(copies, "id", "left_anti").dropDuplicates(["id"])
-               .select("id", "n", F.explode("bands").alias("band")))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = cut_lineage(_join_hot(members, sizes, ["band"], "id"))
-    # The original of many copies shares more bands with them than they do with each other, so it leads its bands.
-    central = members.groupBy("id").agg((F.sum("size") + F.abs(F.hash("id") / 2.0 ** 31)).alias("weight"))
-    members = members.join(central, "id")
-    leads = members.groupBy("band").agg(F.max_by("id", "weight").alias("lead"))
-    members = cut_lineage(_join_hot(members.drop("weight"), leads, ["band"], "id"))
-    pairs = members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-    links = cut_lineage(_similar(pairs, texts, words, similarity))
-    classes = cut_lineage(_components(links))
-
-    # Bands whose members are still in several classes: compare across the classes.
-    placed = members.where("size > 2").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (placed.where("id = lead").select("band", F.col("component").alias("main"))
-             .join(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low != high").select("band"), "band"))
-    across = _across_classes(_join_hot(placed, mixed, ["band"], "id"), sigs.select("id", "bands"),
-                             texts, words, similarity)
-    more = cut_lineage(_similar(across, texts, words, similarity))
-    if not more.isEmpty():
-        classes = cut_lineage(_components(links.unionByName(more)))
+    firsts = steps.save(_join_hot(sigs, equal, ["k1", "k2"], "id", "left").withColumn("first", F.coalesce("first", "id"))
+                        .select("id", "n", "first", F.expr("IF(n > 0 AND id = first, bands, NULL)").alias("bands")))
+    members = steps.save(_led_bands(firsts))
+    pairs = members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"), "lead_weight").distinct()
+    links = steps.save(_similar(pairs, texts, words, similarity))
+    across = steps.save(_across_groups(members, _groups(links), texts, words, similarity, bands, rows, steps))
+    links = steps.save(links.select("a", "b").unionByName(_similar(across, texts, words, similarity)))
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    classes = connected_components(Graph(ends, links.toDF("src", "dst")))
     named = classes.where("id != component").select(F.col("id").alias("first"), "component")
-    return _join_hot(firsts, named, ["first"], "id", "left").select(
-        F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"), F.col("n").alias("n_shingles"))
+    return steps.result(_join_hot(firsts.drop("bands"), named, ["first"], "id", "left").select(
+        F.col("id").alias(id_col), F.coalesce("component", "first").alias("class_id"), F.col("n").alias("n_shingles")))
