@@ -1,10 +1,10 @@
 """Detect license notices in texts.
 
-An ordered list of rules, each a regular expression with the keyword it
-cannot match without.  A text is searched for keywords first, so most texts
-meet no expression.  Where detections overlap, one that lies inside another
-of at least its priority is dropped: "general public license" inside a full
-notice of version 3 says nothing new.
+An ordered list of rules, each a regular expression with the words it
+cannot match without.  A text is searched for these words first, so most
+texts meet few expressions or none.  Where detections overlap, one that lies
+inside another of at least its priority is dropped: "general public license"
+inside a full notice of version 3 says nothing new.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ NOTICES = (
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: str        # lower-case word without which the expression cannot match
+    keywords: frozenset[str]  # lower-case words without which the expression cannot match
     pattern: re.Pattern
     priority: int
 
@@ -99,33 +99,37 @@ def _words(pattern: str) -> re.Pattern:
     return re.compile(f"{pattern.replace(' ', GAP_CHARS + '+')}(?!{WORD_CHARS})")
 
 
+def _fixed_words(pattern: str) -> list[str]:
+    """Words that every match of an expression over words holds: those outside its brackets."""
+    return re.sub(r"\(.*?\)\??", "", pattern).split()
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """All rules, highest priority first, versions before the bare name."""
-    out = [Rule(label, max(text.split(), key=len), _words(text), 5) for label, text in SENTENCES]
+    out = [Rule(label, frozenset(text.split()), _words(text), 5) for label, text in SENTENCES]
     for label, names, versions in LICENSES:
         for name in names.split("|"):
-            keyword = max(name.split(), key=len)
             for version in (*versions, ""):
                 number = version.replace(".", " ")
-                tail = rf"(?: licen[sc]e)?(?: version| v)? v?{number}(?: 0)?" if number else ""
+                tail = rf"(?: licen[sc]e)?(?: version| v)? v?{number}(?: 0)?(?!\.[0-9])" if number else ""
                 full = f"{label}-{version}" if version else label
                 for before, after, priority in NOTICES:
-                    out.append(Rule(full, keyword, _words(before + name + (tail or after)), priority + bool(number)))
+                    keywords = frozenset([*name.split(), *_fixed_words(before)])
+                    out.append(Rule(full, keywords, _words(before + name + (tail or after)), priority + bool(number)))
     return sorted(out, key=lambda r: -r.priority)
 
 
 @lru_cache(maxsize=1)
-def _by_keyword() -> dict[str, list[Rule]]:
-    groups: dict[str, list[Rule]] = {}
+def _by_keywords() -> dict[frozenset[str], list[Rule]]:
+    groups: dict[frozenset[str], list[Rule]] = {}
     for rule in rules():
-        groups.setdefault(rule.keyword, []).append(rule)
+        groups.setdefault(rule.keywords, []).append(rule)
     return groups
 
 
 _BASE = [(label, _words(phrase)) for phrase, label in PHRASES.items()]
 _BASE_KEYWORDS = ("cc", "general", "rights")
-_SIGNS = ("licen", "spdx", "cc by", "cc-by", "public", "permission", "redistribution", "released", "warranty")
 _WORD = re.compile(WORD_CHARS + "+")
 _IN_WORD = re.compile(WORD_CHARS)
 _UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
@@ -145,9 +149,8 @@ def phrases_in(text: str) -> list[tuple[str, int, int]]:
 
 def notices_in(text: str) -> list[tuple[str, int, int, int]]:
     """Detections (label, start, end, priority) that no other one contains, in lower-cased text."""
-    if not any(sign in text for sign in _SIGNS):
-        return []
-    found = [(rule.label, *span, rule.priority) for keyword, group in _by_keyword().items() if keyword in text
+    words = set(_WORD.findall(text))
+    found = [(rule.label, *span, rule.priority) for keywords, group in _by_keywords().items() if keywords <= words
              for rule in group for span in _find(rule.pattern, text)]
     found.sort(key=lambda d: (d[1], -d[2], -d[3], d[0]))
     kept: list[tuple[str, int, int, int]] = []
