@@ -31,7 +31,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 WINDOW = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}")
 # Character class of a candidate, and the entropy in bits from which a window looks random.
-CLASSES = ((re.compile(r"[0-9A-Fa-f]+"), 3.0), (re.compile(r"[A-Za-z0-9+/=_-]+"), 3.8))
+# Fewer characters to draw from repeat sooner, so their limits are lower.
+CLASSES = ((re.compile(r"[0-9A-Fa-f]+"), 3.0), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.3),
+           (re.compile(r"[A-Za-z0-9]+"), 3.6), (re.compile(r"[A-Za-z0-9+/=_-]+"), 3.8))
+PART = re.compile(r"[A-Za-z0-9]{20,}")  # a key inside a longer candidate, as in id=KEY
 # Random-looking strings that are no credentials.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"     # UUID
@@ -70,6 +73,16 @@ def looks_random(s: str) -> bool:
     return highest_entropy(s) >= limit and not ALLOWED.fullmatch(s)
 
 
+def random_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The candidate at [start, end) if it looks random as a whole, or else its parts that do."""
+    s = text[start:end]
+    if looks_random(s):
+        return [(start, end)]
+    if s.isalnum() or ALLOWED.fullmatch(s):
+        return []
+    return [(start + m.start(), start + m.end()) for m in PART.finditer(s) if looks_random(m[0])]
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind as index in KINDS, end) in code points, sorted."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGN_VALUE]
@@ -81,8 +94,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         while at < len(known) and known[at][0] < m.end():
             reach = max(reach, known[at][2])
             at += 1
-        if reach <= m.start() and looks_random(m[0]):
-            found.append((m.start(), 3, m.end()))
+        if reach <= m.start():
+            found += [(a, 3, b) for a, b in random_spans(text, m.start(), m.end())]
     return sorted(found)
 
 
