@@ -83,19 +83,33 @@ def random_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return [(start + m.start(), start + m.end()) for m in PART.finditer(s) if looks_random(m[0])]
 
 
+def _without_joints(text: str, start: int, end: int) -> tuple[int, int]:
+    while start < end and text[start] in "+/=_-":
+        start += 1
+    while start < end and text[end - 1] in "+/=_-":
+        end -= 1
+    return start, end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind as index in KINDS, end) in code points, sorted."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGN_VALUE]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known, at, reach = sorted(found), 0, 0  # reach: where the last known span that starts before the candidate's end ends
+    known, at, reach = sorted(found), 0, 0  # reach: how far the known spans seen so far go
     for m in CANDIDATE.finditer(text):
+        free = []  # what known spans leave of the candidate
         while at < len(known) and known[at][0] < m.end():
+            free.append((max(m.start(), reach), known[at][0]))
             reach = max(reach, known[at][2])
             at += 1
-        if reach <= m.start():
-            found += [(a, 3, b) for a, b in random_spans(text, m.start(), m.end())]
+        free.append((max(m.start(), reach), m.end()))
+        for start, end in free:
+            if end - start < m.end() - m.start():  # a rest: without what joined it to the known span
+                start, end = _without_joints(text, start, end)
+            if end - start >= WINDOW:
+                found += [(a, 3, b) for a, b in random_spans(text, start, end)]
     return sorted(found)
 
 
@@ -103,8 +117,8 @@ def scan(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataF
     """One row per row of ``df``: its id and ``spans``, an array of (kind, start, end).
 
     Positions count code points, ends are exclusive.  Null and empty texts
-    have no spans; repeated rows give repeated results.  A random-looking
-    string that touches a span found by pattern is not reported again.
+    have no spans; repeated rows give repeated results.  Of a random-looking
+    string that overlaps spans found by pattern, only the rest is reported.
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -122,7 +136,7 @@ def blank(text: str, mark: str = "[REDACTED]") -> str:
     """``text`` with every secret replaced by ``mark``; touching secrets share one mark."""
     out, at = [], 0
     for start, _, end in find_secrets(text):
-        if start >= at:
+        if start > at or not out:
             out += [text[at:start], mark]
         at = max(at, end)
     return "".join(out) + text[at:] if out else text
