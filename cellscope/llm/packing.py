@@ -42,21 +42,23 @@ def load_encoder(path: str):
 
     Merge order equals id order in such a vocabulary, so its tokens serve as
     ranks; tiktoken then gives the ids of the tokenizers library at several
-    times its speed.  Strings of special tokens in a text are ordinary text.
+    times its speed.  The file's added tokens, such as an end-of-text mark, are
+    one id wherever they stand in a text; ``.tiktoken`` ranks have none.
     """
     import tiktoken
 
+    special: dict[str, int] = {}
     if path.endswith(".json"):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         alphabet = byte_alphabet()
         ranks = {bytes(alphabet[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
     else:
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(i) for token, i in (line.split() for line in f if line.strip())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Packer:
@@ -148,7 +150,7 @@ def pack(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py(), disallowed_special=())
+                ids = encoder.encode_to_numpy(text.as_py(), allowed_special="all")
                 packer.add(doc, np.append(ids, END_ID).astype("<u4"))
                 size += 4 * len(ids)
                 if size > OUTPUT_BYTES and packer.done:
