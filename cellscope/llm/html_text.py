@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,12 +35,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Parts of class names, ids and roles that mark text which is not the page's own.
+# Class names, ids and roles that mark text which is not the page's own.  Only whole names count: a
+# wrapper called with-sidebar or has-comments holds the page's text.
 NOT_MAIN = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
             "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "nav",
             "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related",
             "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
-            "complementary", "contentinfo", "dialog"}
+            "complementary", "contentinfo", "dialog",
+            "ad-banner", "ad-container", "ad-slot", "breadcrumb-trail", "comment-form", "comment-list", "comments-area",
+            "comments-section", "cookie-banner", "cookie-consent", "cookie-notice", "left-sidebar", "main-menu", "main-nav",
+            "nav-menu", "newsletter-signup", "page-footer", "related-articles", "related-posts", "right-sidebar",
+            "search-form", "share-buttons", "sidebar-left", "sidebar-right", "site-footer", "site-header", "site-nav",
+            "social-links", "social-share"}
 
 
 def _is_boilerplate(attributes: str) -> bool:
@@ -48,17 +54,54 @@ def _is_boilerplate(attributes: str) -> bool:
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        if not NOT_MAIN.isdisjoint(re.split(r"[^a-z]+", value)):
+        if not NOT_MAIN.isdisjoint(value.split()):
             return True
     return False
 
 
-def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """Lines (text, characters in links, in an article) without boilerplate; whether the page marks an article."""
+def _elements_around(page: str, place: int) -> set[int]:
+    """Where the elements start that are open at the tag at ``place``, and that tag's own place."""
+    open_: list[tuple[str, int]] = []
+    count: dict[str, int] = {}
+    at = 0
+    while (m := TOKEN.search(page, at)) and m.start() < place:
+        at = m.end()
+        if not m[2]:
+            continue
+        name, closing = m[2].lower(), bool(m[1])
+        if closing:
+            while count.get(name):
+                last, _ = open_.pop()
+                count[last] -= 1
+                if last == name:
+                    break
+        elif name in RAW_END:
+            if not m[3].endswith("/"):
+                end = RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
+        elif name not in VOID:
+            open_.append((name, m.start()))
+            count[name] = count.get(name, 0) + 1
+    return {start for _, start in open_} | {place}
+
+
+def lines_of(page: str, shown: Set[int] = frozenset()) -> tuple[list[tuple[str, int, bool]], bool, int | None]:
+    """Lines (text, characters in links, in an article) without boilerplate; whether the page marks an article.
+
+    Elements that start at a place in ``shown`` are never boilerplate.  The
+    third value is where the page's main element or article starts if it was
+    left out with the boilerplate: articles in comments or sidebars do not
+    count beside another one.
+    """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = in_link = in_main = 0
-    marked = False
+    found: set[str] = set()
+    hidden: dict[str, int] = {}  # first main element and articles inside boilerplate
+
+    def hide(name: str, place: int) -> None:
+        hidden.setdefault("inner article" if name == "article" and in_main else name, place)
+
     skipped, depth = "", 0  # the boilerplate element that is open, and how often inside itself
     at = 0
 
@@ -88,6 +131,8 @@ def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
                 at = end.end() if end else len(page)
             continue
         if skipped:
+            if name in MAIN and not closing:
+                hide(name, m.start())
             if name == skipped:
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
@@ -98,18 +143,24 @@ def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
             parts.append(" ")
         elif name == "a":
             in_link = not closing
-        if name in MAIN:
-            in_main = max(0, in_main + (-1 if closing else 1))
-            marked = True
-        if not closing and name not in VOID and name != "body" and name != "html":
+        if not closing and name not in VOID and name != "body" and name != "html" and m.start() not in shown:
             inner = name in NO_TEXT and not (name == "header" and in_main)
             if inner or m[3] and _is_boilerplate(m[3]):
                 if name in INLINE:
                     parts.append(" ")
                 skipped, depth = name, 1
+                if name in MAIN:
+                    hide(name, m.start())
+                continue
+        if name in MAIN:
+            in_main = max(0, in_main + (-1 if closing else 1))
+            found.add(name)
     text(len(page))
     end_line()
-    return lines, marked
+    missed = None if "main" in found else hidden.get("main")
+    if missed is None and "article" not in found and sum(len(line) for line, _, inside in lines if inside) < SURGE:
+        missed = hidden.get("inner article" if "main" in found else "article")
+    return lines, bool(found), missed
 
 
 def text_between(lengths: list[int], surge: int, window: int = WINDOW_LINES) -> list[bool]:
@@ -126,7 +177,9 @@ def text_between(lengths: list[int], surge: int, window: int = WINDOW_LINES) ->
 
 def main_text(page: str) -> str:
     """The page's own text, one line a block; empty if there is none."""
-    lines, marked = lines_of(page)
+    lines, marked, missed = lines_of(page)
+    if missed is not None:
+        lines, marked, _ = lines_of(page, _elements_around(page, missed))
     if marked:
         lengths = [len(text) * inside for text, _, inside in lines]
         keep = text_between(lengths, 1)
