@@ -153,7 +153,8 @@ def joint_surges(placed: DataFrame, pos: DataFrame, slot_seconds: int = 3600, th
     Per cell, each slot's connection count and distinct-subscriber count
     are scored against the cell's median/MAD over all its slots
     (log scale, as the station score); a joint surge has both scores at or
-    above ``threshold``.
+    above ``threshold``.  A cell with fewer than ``min_history`` slots of
+    connections, or of positions, has no baseline to surge from and no rows.
     """
     conn_slot = (placed.groupBy("cgi", calendar.bin_start(F.col("ts"), slot_seconds).alias("slot_start"))
                  .agg(F.count(F.lit(1)).alias("n_conn")))

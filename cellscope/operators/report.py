@@ -52,13 +52,12 @@ def subscriber_report(conn: DataFrame, pos: DataFrame, seed: int, window: tuple,
     apns = usage.top_apns(my_conn, top_n)
     out.append(_rows(apns, "apn_profile", F.col("apn"), F.col("sessions")))
 
-    # Co-travellers: only the seed's own (cell, bin) groups are paired.
+    # Co-travellers: only the seed's own (cell, bin) groups are read, however crowded; one seed makes no pairs.
     win_pos = pos.where(cw)
     mine = mobility.presence(my_pos).select("cgi", "time_bin")
     near = mobility.presence(win_pos.join(my_pos.select("cgi").distinct(), "cgi", "left_semi")).join(
         mine, ["cgi", "time_bin"], "left_semi")
-    kept = mobility.uncrowded(near)
-    others = kept.where(F.col("imsi") != s).select(F.col("imsi").alias("other"), "cgi", "time_bin")
+    others = near.where(F.col("imsi") != s).select(F.col("imsi").alias("other"), "cgi", "time_bin")
     mates = (others.groupBy("other")
              .agg(F.count_distinct("cgi").alias("n_cells"), F.count_distinct(F.to_date("time_bin")).alias("n_days"))
              .where((F.col("n_cells") >= 2) & (F.col("n_days") >= 2)))

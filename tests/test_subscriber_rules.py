@@ -78,6 +78,13 @@ def test_report_places_a_connection_by_a_position_before_the_window(spark):
     assert got["apn_profile", "web"] == 2
 
 
+def test_report_counts_co_travellers_in_crowded_cells(spark):
+    seen = [(imsi, T + day * DAY, 10 + day) for imsi in range(1, 251) for day in range(2)]
+    c = connections(spark, [session(1, T, "web")])
+    report = subscriber_report(c, positions(spark, seen), 1, (T, T + 2 * DAY), (T - DAY, T))
+    assert {r.item for r in report.where("section = 'co_travellers'").collect()} == {str(i) for i in range(2, 251)}
+
+
 def test_batches_read_only_their_own_days(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
     rows = positions(spark, [(1, T, 1), (1, T + DAY, 1), (1, T + 2 * DAY, 1)])
