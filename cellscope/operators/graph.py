@@ -18,6 +18,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellscope.operators import skew
 from cellscope.session import cut_lineage
 
 
@@ -155,19 +156,22 @@ def personalized_pagerank(g: Graph, source, reset: float = 0.15, max_iter: int =
 
 # ---------------------------------------------------------------- components
 
-def connected_components(g: Graph) -> DataFrame:
+def connected_components(g: Graph, small_rows: int = skew.SMALL_ROWS) -> DataFrame:
     """Weak components, label = smallest member id; isolated vertices alone.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     contract every component into a star around its minimum in
-    O(log^2 n) rounds.  Edges are kept as (u, v) with u > v.
+    O(log^2 n) rounds.  Edges are kept as (u, v) with u > v.  The centre of
+    a giant component ends up with an edge to every member; its edges are
+    dealt to several parts (see :mod:`cellscope.operators.skew`) unless
+    there are no more than ``small_rows`` edges altogether.
     """
     e = (g.edges.where(F.col("src") != F.col("dst"))
          .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
     e = cut_lineage(e)
     n_prev = e.count()
     while True:
-        e2 = cut_lineage(_small_star(_large_star(e)))
+        e2 = cut_lineage(_small_star(_large_star(e, n_prev, small_rows), n_prev, small_rows))
         n2 = e2.count()
         if n2 == n_prev and e2.join(e, ["u", "v"], "left_anti").isEmpty():
             labels = e2.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
@@ -176,20 +180,20 @@ def connected_components(g: Graph) -> DataFrame:
         e, n_prev = e2, n2
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, n_edges: int, small_rows: int) -> DataFrame:
     # Neighbourhoods in both directions; every larger neighbour links to the local minimum.
     both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         e.select(F.col("v").alias("a"), F.col("u").alias("b")))
-    mins = both.groupBy("a").agg(F.min("b").alias("mb"))
-    return (both.where(F.col("b") > F.col("a")).join(mins, "a")
+    mins = both.groupBy("a").agg(F.min("b").alias("mb"), F.count(F.lit(1)).alias("n_rows"))
+    return (skew.join_hot(both.where(F.col("b") > F.col("a")), mins, ["a"], 2 * n_edges, small_rows=small_rows)
             .select(F.col("b").alias("u"), F.least("a", "mb").alias("v")).distinct())
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, n_edges: int, small_rows: int) -> DataFrame:
     # Each vertex and its smaller neighbours link to the smallest of them.
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
-    j = e.join(mins, "u")
-    others = j.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    mins = e.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n_rows"))
+    others = (skew.join_hot(e, mins, ["u"], n_edges, small_rows=small_rows)
+              .where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v")))
     self_link = mins.select("u", F.col("m").alias("v"))
     return others.unionByName(self_link).distinct()
 

@@ -35,14 +35,14 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, data_dir, name)
 
 
-def _conn(spark, data_dir):
+def _conn(spark, data_dir, where=None):
     ensure_utc(spark)
-    return tables.connections(spark, data_dir)
+    return tables.connections(spark, data_dir, where)
 
 
-def _pos(spark, data_dir):
+def _pos(spark, data_dir, where=None):
     ensure_utc(spark)
-    return tables.positions(spark, data_dir)
+    return tables.positions(spark, data_dir, where)
 
 
 def _hourly(spark, data_dir):
@@ -51,7 +51,11 @@ def _hourly(spark, data_dir):
 
 
 def _call_graph(spark, data_dir) -> graph.Graph:
-    return graph.call_graph(_conn(spark, data_dir))
+    return graph.call_graph(_conn(spark, data_dir, "type = 'GSM'"))
+
+
+def _call_edges(spark, data_dir) -> DataFrame:
+    return graph.call_edges(_conn(spark, data_dir, "type = 'GSM'"))
 
 
 def _placed(spark, data_dir, ttl_s: int = TTL_S) -> DataFrame:
@@ -88,7 +92,7 @@ def gprs_event_count(spark, data_dir):
 
 
 def top_cells(spark, data_dir, n: int = 20):
-    return traffic.top_cells(_pos(spark, data_dir), n)
+    return traffic.top_cells(_pos(spark, data_dir, "TRUE"), n)
 
 
 def erlang_load(spark, data_dir, slot_seconds: int = 900):
@@ -180,7 +184,7 @@ def anomaly_flags(spark, data_dir):
 # ---------------------------------------------------------------- call graph
 
 def call_graph_edges(spark, data_dir):
-    return graph.call_edges(_conn(spark, data_dir))
+    return _call_edges(spark, data_dir)
 
 
 def graph_degrees(spark, data_dir):
@@ -189,15 +193,15 @@ def graph_degrees(spark, data_dir):
 
 def bfs_shortest_paths(spark, data_dir, from_id: int = 999010999000001, to_id: int = 999010000000002,
                        max_path_length: int = 5):
-    return graph.bfs_paths(graph.call_edges(_conn(spark, data_dir)), from_id, to_id, max_path_length)
+    return graph.bfs_paths(_call_edges(spark, data_dir), from_id, to_id, max_path_length)
 
 
 def landmark_hops(spark, data_dir, landmarks: list[int] | None = None):
-    return graph.landmark_hops(graph.call_edges(_conn(spark, data_dir)), landmarks or LANDMARKS)
+    return graph.landmark_hops(_call_edges(spark, data_dir), landmarks or LANDMARKS)
 
 
 def mutual_call_pairs(spark, data_dir):
-    return graph.mutual_pairs(graph.call_edges(_conn(spark, data_dir)))
+    return graph.mutual_pairs(_call_edges(spark, data_dir))
 
 
 def pagerank(spark, data_dir, reset: float = 0.15, max_iter: int = 10):
@@ -233,7 +237,7 @@ def k_core(spark, data_dir):
 
 
 def simple_cycles(spark, data_dir, max_length: int = 4):
-    return graph.simple_cycles(graph.call_edges(_conn(spark, data_dir)), max_length)
+    return graph.simple_cycles(_call_edges(spark, data_dir), max_length)
 
 
 def personalized_pagerank(spark, data_dir, source: int = SEED, reset: float = 0.15, max_iter: int = 10):
@@ -241,7 +245,7 @@ def personalized_pagerank(spark, data_dir, source: int = SEED, reset: float = 0.
 
 
 def reciprocity(spark, data_dir):
-    return graph.reciprocity(graph.call_edges(_conn(spark, data_dir)))
+    return graph.reciprocity(_call_edges(spark, data_dir))
 
 
 def long_call_subgraph(spark, data_dir, min_duration: int = 60):
@@ -255,11 +259,11 @@ def non_isolated_vertices(spark, data_dir, min_duration: int = 60):
 
 
 def ego_graph(spark, data_dir, seed: int = SEED, min_duration: int = 60):
-    return graph.ego_graph(graph.call_edges(_conn(spark, data_dir)), seed, min_duration)
+    return graph.ego_graph(_call_edges(spark, data_dir), seed, min_duration)
 
 
 def ego_motifs(spark, data_dir, seed: int = SEED, min_duration: int = 60):
-    e = graph.call_edges(_conn(spark, data_dir))
+    e = _call_edges(spark, data_dir)
     ego = graph.ego_graph(e, seed, min_duration).persist()
     s = F.lit(seed).cast("long")
     ret = (graph.mutual_pairs(ego).where((F.col("a") == s) | (F.col("b") == s))
@@ -292,7 +296,7 @@ def cell_edges(spark, data_dir):
 
 
 def contact_graph(spark, data_dir):
-    return combined.contact_graph(graph.call_edges(_conn(spark, data_dir)), mobility.colocation(_pos(spark, data_dir)))
+    return combined.contact_graph(_call_edges(spark, data_dir), mobility.colocation(_pos(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- placement and geometry

@@ -7,7 +7,7 @@ one first, so a missing column fails fast instead of coming back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellscope import schemas
@@ -39,18 +39,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet_checked(spark, table_path(root, name), schemas.TABLES[name])
 
 
-def connections(spark: SparkSession, root: str) -> DataFrame:
+def _once(rows: DataFrame, id_col: str, filtered_later: list[str], where: Column | str | None) -> DataFrame:
+    # Copies are identical, so a filter may come before or after they are removed.  Columns of
+    # the key let later filters pass to the scan, at the price of reading those columns.
+    if where is None:
+        return rows.dropDuplicates([id_col, *filtered_later])
+    return rows.where(where).dropDuplicates([id_col])
+
+
+def connections(spark: SparkSession, root: str, where: Column | str | None = None) -> DataFrame:
     """Connections with each delivered-twice ``conn_id`` kept once.
 
-    Copies are identical, so the columns that queries filter by can be part
-    of the key; their filters then reach the scan.
+    Give a filter known beforehand as ``where`` (``"TRUE"`` for all rows):
+    then nothing beside the columns in use is read.
     """
-    return read_table(spark, root, "connections").dropDuplicates(["conn_id", "imsi", "ts", "type"])
+    return _once(read_table(spark, root, "connections"), "conn_id", ["imsi", "ts", "type"], where)
 
 
-def positions(spark: SparkSession, root: str) -> DataFrame:
-    """Positions with each delivered-twice ``event_id`` kept once."""
-    return read_table(spark, root, "positions").dropDuplicates(["event_id", "imsi", "ts", "cgi"])
+def positions(spark: SparkSession, root: str, where: Column | str | None = None) -> DataFrame:
+    """Positions with each delivered-twice ``event_id`` kept once; ``where`` as in :func:`connections`."""
+    return _once(read_table(spark, root, "positions"), "event_id", ["imsi", "ts", "cgi"], where)
 
 
 def station_hourly(spark: SparkSession, root: str) -> DataFrame:

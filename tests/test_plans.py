@@ -48,3 +48,8 @@ def test_columns_pruned_at_scan(spark):
     p = plan(jobs.top_cells(spark, data_dir("sf0.001")))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line]
     assert scan and all("ReadSchema: struct<event_id:bigint,imsi:bigint,cgi:int>" in line for line in scan)
+
+
+def test_call_filter_reaches_scan(spark):
+    p = plan(jobs.call_graph_edges(spark, data_dir("sf0.001")))
+    assert "EqualTo(type,GSM)" in p
