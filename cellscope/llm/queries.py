@@ -1,18 +1,21 @@
 """Corpus jobs over a folder of tables: each reads whole tables and returns one row per document, page or piece.
 
 The folder holds ``documents`` (doc_id, text, ...), ``pages`` (page_id,
-url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality,
-toxic).
+url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality,
+toxic) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import decontaminate, html_text, licenses, neardup, packing, quality, secrets, toxicity
+from cellscope.llm import (bit_planes, decontaminate, html_text, licenses, neardup, packing, quality, secrets, simhash,
+                           toxicity, vector_codes)
+from cellscope.operators.skew import join_hot
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +94,37 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the class of documents linked by similar ones."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of all with the same label, and a digest of the codebooks."""
+    vectors = table(spark, folder, "embeddings")
+    found = vector_codes.encode(vectors)
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.hex(entry), 2, "0")), "")
+    rows = found.rows.join(vectors.select("vec_id", "label"), "vec_id").select(
+        "vec_id", F.lower(code).alias("code"), "error", F.coalesce("label", F.lit(0)).alias("group"), F.isnull("label").alias("no_label"))
+    by_label = rows.groupBy("group", "no_label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n_rows"))
+    return join_hot(rows, by_label, ["group", "no_label"], found.rows.count()).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(found.codebooks.ravel().tolist())).alias("codebooks_sha256"))
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, sums of distances, and a digest of its centroid."""
+    found = bit_planes.cluster(table(spark, folder, "embeddings"))
+    sums = {r["cluster"]: r["s"] for r in found.rows.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    n = max(len(found.centroids), 1)
+    inertia = F.array(*[F.lit(sums.get(i, 0)).cast("long") for i in range(n)])
+    digests = F.array(*[F.lit(_digest(c.tolist())) for c in found.centroids] or [F.lit("")])
+    return found.rows.select(
+        "vec_id", "cluster", "distance", inertia[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(sums.values())).cast("long").alias("inertia"), digests[F.col("cluster")].alias("centroid_sha256"))

@@ -10,22 +10,39 @@ from cellscope.session import fresh_dir
 class Steps:
     """Results of steps as Parquet, so that a lost executor repeats one step and plans stay short.
 
-    ``result`` writes the last one and removes the others.
+    ``drop`` removes a step's table once no later step reads it;
+    ``result`` writes the last table and removes all others.
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.folder, self.written = spark, fresh_dir(spark, name), 0
+        self.spark, self.folder = spark, fresh_dir(spark, name)
+        self.tables: list[tuple[DataFrame, str]] = []
+        self.written = 0
 
-    def _write(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.parquet(path)
+    def _write(self, df: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+        writer = df.write.partitionBy(split_by) if split_by else df.write
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def _delete(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def save(self, df: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Write a step; rows with equal ``split_by`` lie in files of their own."""
         self.written += 1
-        return self._write(df, f"{self.folder}/steps/{self.written}")
+        path = f"{self.folder}/steps/{self.written}"
+        out = self._write(df, path, split_by)
+        self.tables.append((out, path))
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        for df, path in [t for t in self.tables if any(t[0] is x for x in tables)]:
+            self._delete(path)
+        self.tables = [t for t in self.tables if not any(t[0] is x for x in tables)]
 
     def result(self, df: DataFrame) -> DataFrame:
         out = self._write(df, f"{self.folder}/result")
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/steps")
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._delete(f"{self.folder}/steps")
+        self.tables = []
         return out
