@@ -74,28 +74,13 @@ def geohash(lat: Column, lon: Column, precision: int) -> Column:
     return F.concat(*chars)
 
 
-def point_in_ring(lat: Column, lon: Column, ring: Column) -> Column:
-    """Even-odd ray casting of (lat, lon) against an open ring of vertices.
-
-    ``ring`` is an array of structs ``(lat, lon)``; the last vertex joins
-    the first.  lon is x and lat is y; a ray to +x counts edge crossings.
-    """
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), n - 1)
-
-    def crossing(i: Column) -> Column:
-        a = F.element_at(ring, i + 1)
-        b = F.element_at(ring, F.pmod(i + 1, n) + 1)
-        yi, xi, yj, xj = a["lat"], a["lon"], b["lat"], b["lon"]
-        straddles = (yi > lat) != (yj > lat)
-        x_cross = xi + F.try_divide((lat - yi) * (xj - xi), yj - yi)
-        return F.when(straddles & (lon < x_cross), 1).otherwise(0)
-
-    crossings = F.aggregate(F.transform(idx, crossing), F.lit(0), lambda acc, c: acc + c)
-    return (crossings % 2) == 1
+def ray_crosses(lat: Column, lon: Column, a: Column, b: Column) -> Column:
+    """Whether a ray from (lat, lon) to the east crosses the side from ``a`` to ``b``, structs (lat, lon)."""
+    x_cross = a["lon"] + F.try_divide((lat - a["lat"]) * (b["lon"] - a["lon"]), b["lat"] - a["lat"])
+    return ((a["lat"] > lat) != (b["lat"] > lat)) & (lon < x_cross)
 
 
 __all__ = [
     "KM_PER_DEG_LAT", "KM_PER_DEG_LON", "GEOHASH_ALPHABET", "planar_km", "grid_cell",
-    "neighbour_offsets", "geohash", "point_in_ring",
+    "neighbour_offsets", "geohash", "ray_crosses",
 ]

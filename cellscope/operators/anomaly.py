@@ -104,3 +104,38 @@ def anomaly_flags(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
     return (j.select("station_id", "hour_ts", "x", "z_mad", flag.alias("flag"),
                      F.when(F.col("z_mad") > F.col("hi"), F.col("hi")).otherwise(F.col("lo")).alias("threshold"))
             .where(F.col("flag").isNotNull()))
+
+
+def incidents(hourly: DataFrame, scores: DataFrame, thresholds: DataFrame, start: dt.datetime, end: dt.datetime,
+              margin: float = 1e-9) -> DataFrame:
+    """Longest runs of hours in which a station was silent, unusually high or unusually low, in ``[start, end)``.
+
+    Silent hours have no row or no counter; they are found as gaps between
+    counted hours, so a station that never reported is one incident.  High
+    and low hours have a score beyond the station's thresholds by more than
+    ``margin``; ``delta`` sums up what they differ from the expected count.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    in_window = (F.col("hour_ts") >= F.lit(start)) & (F.col("hour_ts") < F.lit(end))
+    counted = hourly.where(in_window & F.col("x").isNotNull()).select("station_id", "hour_ts")
+    closing = hourly.select("station_id").distinct().select("station_id", F.lit(end).alias("hour_ts"))
+    by_time = Window.partitionBy("station_id").orderBy("hour_ts")
+    silent = (counted.unionByName(closing)
+              .select("station_id", F.coalesce(F.lag("hour_ts").over(by_time) + hour, F.lit(start)).alias("start_ts"),
+                      F.col("hour_ts").alias("end_ts"))
+              .where("start_ts < end_ts")
+              .select("*", F.lit("silent").alias("state"),
+                      F.expr("timestampdiff(HOUR, start_ts, end_ts)").alias("n_hours"),
+                      F.lit(None).cast("double").alias("peak_z"), F.lit(None).cast("double").alias("delta")))
+    state = (F.when(F.col("z_mad") - F.col("hi") > margin, "high")
+             .when(F.col("lo") - F.col("z_mad") > margin, "low"))
+    unusual = (scores.where(in_window).join(thresholds.select("station_id", "lo", "hi"), "station_id")
+               .withColumn("state", state).where(F.col("state").isNotNull()))
+    # Hours of one run keep the same distance to their place among the station's hours of that state.
+    place = F.row_number().over(Window.partitionBy("station_id", "state").orderBy("hour_ts"))
+    runs = unusual.withColumn("run", F.floor(F.unix_seconds("hour_ts") / 3600) - place).groupBy("station_id", "state", "run").agg(
+        F.min("hour_ts").alias("start_ts"), (F.max("hour_ts") + hour).alias("end_ts"), F.count(F.lit(1)).alias("n_hours"),
+        F.when(F.col("state") == "high", F.max("z_mad")).otherwise(F.min("z_mad")).alias("peak_z"),
+        F.sum(F.col("x") - F.expm1("m")).alias("delta")).drop("run")
+    columns = ["station_id", "start_ts", "end_ts", "state", "n_hours", "peak_z", "delta"]
+    return silent.select(columns).unionByName(runs.select(columns))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.operators import skew
@@ -59,6 +59,15 @@ def call_vertices(conn: DataFrame) -> DataFrame:
             .distinct())
 
 
+def new_callers(conn: DataFrame, since) -> DataFrame:
+    """(id) of every caller of a GSM row that no GSM row before ``since`` names, as caller or callee."""
+    gsm = conn.where(F.col("type") == "GSM")
+    seen = gsm.select(F.col("imsi").alias("id"), "ts", F.lit(1).alias("calls")).unionByName(
+        gsm.where(F.col("peer").isNotNull()).select(F.col("peer").alias("id"), "ts", F.lit(0).alias("calls")))
+    return (seen.groupBy("id").agg(F.min("ts").alias("first"), F.max("calls").alias("calls"))
+            .where((F.col("first") >= F.lit(since)) & (F.col("calls") == 1)).select("id"))
+
+
 def call_graph(conn: DataFrame) -> Graph:
     return Graph(call_vertices(conn), call_edges(conn))
 
@@ -136,13 +145,14 @@ def pagerank(g: Graph, reset: float = 0.15, max_iter: int = 10) -> DataFrame:
 def personalized_pagerank(g: Graph, source, reset: float = 0.15, max_iter: int = 10) -> DataFrame:
     """PageRank restarted at ``source``; values rescaled to sum to 1; only vertices above 0.
 
+    A source that is no vertex gives no rows.
+
     The rank table stays sparse: only vertices that received mass are kept.
     """
     e = g.edges.select("src", "dst").distinct()
     outd = e.groupBy("src").agg((1.0 / F.count(F.lit(1))).alias("w"))
     ew = e.join(outd, "src").repartition("src").persist()
-    spark = g.edges.sparkSession
-    seed = spark.range(1).select(F.lit(source).cast(g.vertices.schema["id"].dataType).alias("id"))
+    seed = cut_lineage(g.vertices.where(F.col("id") == F.lit(source)).select("id").distinct())
     ranks = seed.select("id", F.lit(1.0).alias("r"))
     for _ in range(max_iter):
         spread = (ew.join(ranks.withColumnRenamed("id", "src"), "src")
@@ -315,30 +325,35 @@ def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- triangles and cores
 
-def _oriented(und: DataFrame) -> DataFrame:
+def _oriented(und: DataFrame, by: list[str]) -> DataFrame:
     """Orient every undirected edge from lower to higher (degree, id).
 
     Each vertex then keeps at most O(sqrt(E)) out-edges, which bounds the
     wedges of a hub (Suri and Vassilvitskii, 2011).
     """
-    ends = und.select(F.col("a").alias("id")).unionByName(und.select(F.col("b").alias("id")))
-    deg = ends.groupBy("id").agg(F.count(F.lit(1)).alias("d"))
-    j = (und.join(deg.select(F.col("id").alias("a"), F.col("d").alias("da")), "a")
-         .join(deg.select(F.col("id").alias("b"), F.col("d").alias("db")), "b"))
+    ends = und.select(*by, F.col("a").alias("id")).unionByName(und.select(*by, F.col("b").alias("id")))
+    deg = ends.groupBy(*by, "id").agg(F.count(F.lit(1)).alias("d"))
+    j = (und.join(deg.select(*by, F.col("id").alias("a"), F.col("d").alias("da")), [*by, "a"])
+         .join(deg.select(*by, F.col("id").alias("b"), F.col("d").alias("db")), [*by, "b"]))
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    return j.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
+    return j.select(*by, F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
                     F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"))
 
 
-def triangles(und: DataFrame) -> DataFrame:
-    """Every triangle once as (t1, t2, t3) ascending, from undirected edges (a < b)."""
-    o = _oriented(und).persist()
-    w = (o.alias("p").join(o.alias("q"), F.col("p.x") == F.col("q.x"))
-         .where(F.col("p.y") < F.col("q.y"))
-         .select(F.col("p.x").alias("x"), F.col("p.y").alias("y1"), F.col("q.y").alias("y2")))
-    closed = w.join(und, (F.least("y1", "y2") == und.a) & (F.greatest("y1", "y2") == und.b), "left_semi")
-    corners = F.array_sort(F.array("x", "y1", "y2"))
-    return closed.select(corners[0].alias("t1"), corners[1].alias("t2"), corners[2].alias("t3"))
+def triangles(und: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Every triangle once as (t1, t2, t3) ascending, from undirected edges (a < b).
+
+    With ``by``, the edges of many graphs come in one table, told apart by
+    these columns, and so do their triangles.
+    """
+    by = by or []
+    o = _oriented(und, by)
+    w = (o.withColumnRenamed("y", "y1").join(o.withColumnRenamed("y", "y2"), [*by, "x"])
+         .where(F.col("y1") < F.col("y2")))
+    third = w.select(*by, "x", F.col("y1").alias("a"), F.col("y2").alias("b"))
+    closed = third.join(und, [*by, "a", "b"], "left_semi")
+    corners = F.array_sort(F.array("x", "a", "b"))
+    return closed.select(*by, corners[0].alias("t1"), corners[1].alias("t2"), corners[2].alias("t3"))
 
 
 def triangle_count(g: Graph) -> DataFrame:
@@ -434,59 +449,65 @@ def simple_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
     return out
 
 
-def bfs_paths(edges: DataFrame, from_id, to_id, max_path_length: int = 5) -> DataFrame:
-    """All shortest directed paths from ``from_id`` to ``to_id`` up to the length bound.
+def paths_between(g: Graph, start: Column | str, end: Column | str, max_path_length: int = 5) -> DataFrame:
+    """All shortest directed paths from any start vertex to each end vertex, up to the length bound.
 
-    Levels grow from the source with visited vertices excluded; once the
-    target is hit, paths are rebuilt forward through the level DAG, keeping
-    only vertices that still reach the target in the remaining steps.
+    ``start`` and ``end`` are conditions on the columns of ``g.vertices``.
+    Each end vertex has one distance, to the start nearest to it; an end
+    that is also a start is a path of its own.  One search runs from all
+    starts at once: a level keeps every edge by which it was reached, so
+    paths are put together backwards from the ends and none is a dead end.
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().persist()
-    spark = edges.sparkSession
-    id_type = edges.schema["src"].dataType
-    src = spark.range(1).select(F.lit(from_id).cast(id_type).alias("id"))
-    levels = [src]
-    visited = src
-    hit = from_id == to_id
-    while not hit and len(levels) <= max_path_length:
-        nxt = (e.join(levels[-1].withColumnRenamed("id", "src"), "src")
-               .select(F.col("dst").alias("id")).distinct().join(visited, "id", "left_anti"))
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty() or len(levels) > max_path_length:
+    e = cut_lineage(g.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    starts = cut_lineage(g.vertices.where(start).select("id").distinct())
+    ends = cut_lineage(g.vertices.where(end).select("id").distinct())
+    reached = frontier = starts
+    waiting = ends.join(starts, "id", "left_anti")
+    levels: list[tuple[DataFrame, DataFrame]] = []  # edges into each level, and its vertices
+    while len(levels) < max_path_length and not waiting.isEmpty():
+        into = cut_lineage(e.join(frontier.withColumnRenamed("id", "src"), "src", "left_semi")
+                           .join(reached.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"))
+        if into.isEmpty():
             break
-        levels.append(nxt)
-        visited = cut_lineage(visited.unionByName(nxt))
-        hit = not nxt.where(F.col("id") == F.lit(to_id).cast(id_type)).isEmpty()
-    schema_cols = [F.lit(from_id).cast(id_type).alias("from_id"), F.lit(to_id).cast(id_type).alias("to_id")]
-    if not hit or len(levels) - 1 > max_path_length:
-        return spark.range(0).select(*schema_cols, F.lit(0).alias("hops"), F.array(F.lit(from_id).cast(id_type)).alias("path"))
-    depth = len(levels) - 1
-    # Backward pruning: keep at level i only vertices with an edge to a kept vertex of level i+1.
-    keep = [None] * (depth + 1)
-    keep[depth] = spark.range(1).select(F.lit(to_id).cast(id_type).alias("id"))
-    for i in range(depth - 1, -1, -1):
-        keep[i] = cut_lineage(
-            e.join(levels[i].withColumnRenamed("id", "src"), "src")
-            .join(keep[i + 1].withColumnRenamed("id", "dst"), "dst")
-            .select(F.col("src").alias("id")).distinct())
-    paths = keep[0].select(F.array("id").alias("path"), F.col("id").alias("last"))
-    for i in range(1, depth + 1):
-        step = e.join(keep[i].withColumnRenamed("id", "dst"), "dst", "left_semi")
-        paths = cut_lineage(paths.join(step, paths["last"] == step["src"])
-                            .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last")))
-    return paths.select(*schema_cols, F.lit(depth).alias("hops"), "path")
-
-
-def landmark_hops(edges: DataFrame, landmarks: list) -> DataFrame:
+        frontier = cut_lineage(into.select(F.col("dst").alias("id")).distinct())
+        levels.append((into, frontier))
+        reached = reached.unionByName(frontier)
+        waiting = cut_lineage(waiting.join(frontier, "id", "left_anti"))
+
+    def ending_at(vertices: DataFrame) -> DataFrame:
+        return ends.join(vertices, "id", "left_semi").select(F.col("id").alias("at"), F.array("id").alias("path"))
+
+    paths = None  # paths from a vertex of the current level to an end
+    for into, vertices in reversed(levels):
+        here = ending_at(vertices)
+        paths = here if paths is None else paths.unionByName(here)
+        paths = paths.join(into.withColumnRenamed("dst", "at"), "at").select(
+            F.col("src").alias("at"), F.concat(F.array("src"), "path").alias("path"))
+    paths = ending_at(starts) if paths is None else paths.unionByName(ending_at(starts))
+    return paths.select(F.col("at").alias("from_id"), F.element_at("path", -1).alias("to_id"),
+                        (F.size("path") - 1).alias("hops"), "path")
+
+
+def bfs_paths(edges: DataFrame, from_id, to_id, max_path_length: int = 5) -> DataFrame:
+    """All shortest directed paths from one vertex to another, up to the length bound."""
+    id_type = edges.schema["src"].dataType
+    ids = edges.sparkSession.range(1).select(F.explode(F.array_distinct(F.array(
+        F.lit(from_id).cast(id_type), F.lit(to_id).cast(id_type)))).alias("id"))
+    return paths_between(Graph(ids, edges), F.col("id") == from_id, F.col("id") == to_id, max_path_length)
+
+
+def landmark_hops(edges: DataFrame, landmarks: list, vertices: DataFrame | None = None) -> DataFrame:
     """Shortest directed hop count from every vertex to each reachable landmark.
 
+    A landmark is at distance 0 from itself if it is one of ``vertices`` (by default, of the ends of edges).
+
     A multi-source breadth-first search over reversed edges, one join per
     level, carrying only the newly reached (vertex, landmark) pairs.
     """
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().persist()
     spark = edges.sparkSession
     id_type = edges.schema["src"].dataType
-    verts = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct()
+    verts = vertices or e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct()
     lm = spark.createDataFrame([(x,) for x in landmarks], "landmark long").select(
         F.col("landmark").cast(id_type).alias("landmark"))
     start = lm.join(verts, lm.landmark == verts.id, "left_semi").select(
@@ -540,6 +561,26 @@ def ego_graph(edges: DataFrame, seed, min_duration: int = 60) -> DataFrame:
             .select(*edges.columns))
 
 
+def ego_networks(edges: DataFrame, seeds: DataFrame, hops: int = 1) -> DataFrame:
+    """Every edge within the network of each seed, as (seed, ...): who it reaches over at most ``hops`` mutual contacts.
+
+    ``seeds`` has a column ``id``.  All seeds are searched at once; a level
+    holds the vertices that are new to their seed.
+    """
+    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    mutual = pairs.join(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi")
+    if hops > 1:
+        mutual = cut_lineage(mutual)
+    members = frontier = seeds.select(F.col("id").alias("seed"), "id").distinct()
+    for _ in range(hops):
+        frontier = cut_lineage(frontier.join(mutual, F.col("id") == F.col("src")).select("seed", F.col("dst").alias("id"))
+                               .distinct().join(members, ["seed", "id"], "left_anti"))
+        members = members.unionByName(frontier)
+    members = cut_lineage(members)
+    return (edges.join(members.withColumnRenamed("id", "src"), "src")
+            .join(members.withColumnRenamed("id", "dst"), ["seed", "dst"], "left_semi").select("seed", *edges.columns))
+
+
 def directed_triangles(edges: DataFrame) -> DataFrame:
     """Directed 3-cycles u->v->w->u, once each, listed from the smallest vertex."""
     cyc = simple_cycles(edges, 3).where(F.col("length") == 3)

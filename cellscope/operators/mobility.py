@@ -152,6 +152,36 @@ def co_travel(coloc: DataFrame, min_cells: int = 2, min_days: int = 2) -> DataFr
             .where((F.col("n_cells") >= min_cells) & (F.col("n_days") >= min_days)))
 
 
+def companions(pos: DataFrame, seeds: DataFrame, slot_seconds: int = SLOT_SECONDS, max_bin: int = MAX_BIN,
+               min_cells: int = 2, min_days: int = 2) -> DataFrame:
+    """Who met each seed (a column ``imsi``) in an uncrowded cell and bin, how often, and whether they travel together.
+
+    Two seeds that met have a row each.
+    """
+    kept = uncrowded(presence(pos, slot_seconds), max_bin)
+    own = kept.join(seeds.select("imsi").distinct(), "imsi", "left_semi").withColumnRenamed("imsi", "seed")
+    met = own.join(kept.withColumnRenamed("imsi", "companion"), ["cgi", "time_bin"]).where(F.col("seed") != F.col("companion"))
+    return (met.groupBy("seed", "companion")
+            .agg(F.count(F.lit(1)).alias("n_meetings"), F.size(F.collect_set("cgi")).cast("long").alias("n_cells"),
+                 F.size(F.collect_set(F.to_date("time_bin"))).cast("long").alias("n_days"))
+            .withColumn("together", (F.col("n_cells") >= min_cells) & (F.col("n_days") >= min_days)))
+
+
+def commute_flows(pos: DataFrame, stations: DataFrame, precision: int = 5) -> DataFrame:
+    """Subscribers by the areas of their home and work cells, with the mean distance between these cells.
+
+    Areas are geohashes; the area of a cell without coordinates is null.
+    """
+    both = home_work(pos).where(F.col("home_cgi").isNotNull() & F.col("work_cgi").isNotNull())
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    cells = stations.where(located).select("id", "lat", "lon", geo.geohash(F.col("lat"), F.col("lon"), precision).alias("area"))
+    for end in ("home", "work"):
+        both = both.join(cells.select(F.col("id").alias(f"{end}_cgi"), *[F.col(c).alias(f"{end}_{c}") for c in ("lat", "lon", "area")]),
+                         f"{end}_cgi", "left")
+    km = geo.planar_km(F.col("home_lat"), F.col("home_lon"), F.col("work_lat"), F.col("work_lon"))
+    return both.groupBy("home_area", "work_area").agg(F.count(F.lit(1)).alias("n_imsi"), F.avg(km).alias("mean_km"))
+
+
 def convening(pos: DataFrame, slot_seconds: int = SLOT_SECONDS, min_size: int = 3, max_bin: int = MAX_BIN) -> DataFrame:
     """Groups of min_size..max_bin distinct subscribers in one cell and slot, members sorted.
 
@@ -182,28 +212,33 @@ def jaccard_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     ordered rarest first; two sets with Jaccard >= t must share an item
     among the first |x| - floor(t |x|) + 1 items of each, so only those
     prefixes are joined and every candidate is then verified exactly.  Hot
-    items sort last and rarely enter a prefix.
+    items sort last and rarely enter a prefix.  Ids with equal sets form one
+    class on either side; classes are compared, and members added afterwards.
     """
     items = (left.select("item").unionByName(right.select("item"))
              .groupBy("item").agg(F.count(F.lit(1)).alias("_f")))
 
-    def sets(df: DataFrame) -> DataFrame:
-        j = df.join(items, "item")
-        s = j.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("_f", "item"))).alias("_s"))
-        size = F.size("_s")
+    def classes(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Distinct sets, named by their smallest id, and the class of every id."""
+        sets = (df.join(items, "item").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("_f", "item"))).alias("_s"))
+                .select("id", F.col("_s.item").alias("items")))
+        size = F.size("items")
         plen = F.least(size, size - F.floor(F.lit(threshold) * size).cast("int") + 1)
-        return s.select("id", F.transform("_s", lambda x: x["item"]).alias("items"), size.alias("n"),
-                        F.slice(F.transform("_s", lambda x: x["item"]), 1, plen).alias("prefix"))
-
-    ls, rs = sets(left), sets(right)
-    lp = ls.select(F.col("id").alias("l"), F.explode("prefix").alias("item"))
-    rp = rs.select(F.col("id").alias("r"), F.explode("prefix").alias("item"))
-    cand = lp.join(rp, "item").select("l", "r").distinct()
-    ver = (cand.join(ls.select(F.col("id").alias("l"), F.col("items").alias("li"), F.col("n").alias("ln")), "l")
-           .join(rs.select(F.col("id").alias("r"), F.col("items").alias("ri"), F.col("n").alias("rn")), "r")
-           .select("l", "r", F.size(F.array_intersect("li", "ri")).cast("long").alias("shared"), "ln", "rn"))
-    return (ver.select("l", "r", "shared", (F.col("shared") / (F.col("ln") + F.col("rn") - F.col("shared"))).alias("jaccard"))
-            .where(F.col("jaccard") >= threshold))
+        named = sets.groupBy("items").agg(F.min("id").alias("class"))
+        return (named.select("class", "items", size.alias("n"), F.slice("items", 1, plen).alias("prefix")),
+                sets.join(named, "items").select("id", "class"))
+
+    (ls, l_members), (rs, r_members) = classes(left), classes(right)
+    lp = ls.select(F.col("class").alias("lc"), F.explode("prefix").alias("item"))
+    rp = rs.select(F.col("class").alias("rc"), F.explode("prefix").alias("item"))
+    cand = lp.join(rp, "item").select("lc", "rc").distinct()
+    ver = (cand.join(ls.select(F.col("class").alias("lc"), F.col("items").alias("li"), F.col("n").alias("ln")), "lc")
+           .join(rs.select(F.col("class").alias("rc"), F.col("items").alias("ri"), F.col("n").alias("rn")), "rc")
+           .select("lc", "rc", F.size(F.array_intersect("li", "ri")).cast("long").alias("shared"), "ln", "rn"))
+    similar = (ver.select("lc", "rc", "shared", (F.col("shared") / (F.col("ln") + F.col("rn") - F.col("shared"))).alias("jaccard"))
+               .where(F.col("jaccard") >= threshold))
+    return (similar.join(l_members.select(F.col("id").alias("l"), F.col("class").alias("lc")), "lc")
+            .join(r_members.select(F.col("id").alias("r"), F.col("class").alias("rc")), "rc").select("l", "r", "shared", "jaccard"))
 
 
 def sim_change(pos: DataFrame, split_ts, min_jaccard: float = 0.6) -> DataFrame:

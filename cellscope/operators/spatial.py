@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions import geo
+from cellscope.functions import calendar, geo
 from cellscope.operators import graph
 from cellscope.session import broadcast_if_small
 
@@ -77,30 +77,68 @@ def within_radius(points: DataFrame, zones: DataFrame, cell_km: float = 1.0) ->
     return _points_in_circles(pts, circles, cell_km, strict=False).select("event_id", "imsi", "zone_id")
 
 
+def polygon_cells(zones: DataFrame, cell_km: float = 1.0) -> DataFrame:
+    """(gy, gx, zone_id, inside, sides) for every grid cell that a polygon zone may reach.
+
+    A point lies inside when a ray from it to the east crosses the ring an
+    odd number of times.  Sides of the ring that every such ray from the
+    cell crosses are counted once, for the whole cell, in ``inside``; only
+    sides that some of them cross are kept in ``sides``.  Cells away from
+    the ring have none of these, and need no test at all.
+    """
+    n = F.size("polygon")
+    ring = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
+        F.element_at("polygon", i + 1).alias("p"), F.element_at("polygon", F.pmod(i + 1, n) + 1).alias("q")))
+    sides = polygon_zones(zones).where(n >= 3).select("zone_id", F.array_min("polygon.lon").alias("west"), F.inline(ring)).select(
+        "zone_id", "west", F.struct("p", "q").alias("side"),
+        *[f(F.col(f"p.{c}"), F.col(f"q.{c}")).alias(f"{c}_{name}") for c in ("lat", "lon") for name, f in (("low", F.least), ("high", F.greatest))])
+    y0, x0 = geo.grid_cell(F.col("lat_low"), F.col("west"), cell_km)
+    y1, x1 = geo.grid_cell(F.col("lat_high"), F.col("lon_high"), cell_km)
+    cells = (sides.where("lat_low < lat_high")  # a ray never crosses a side that runs east
+             .select("*", F.explode(F.sequence(y0, y1)).alias("gy"), x0.alias("x0"), x1.alias("x1"))
+             .select("*", F.explode(F.sequence("x0", "x1")).alias("gx")))
+    # Bounds of the cell are a little wide, so that rounding never puts a point outside them.
+    tiny = 1e-9
+    south, north = (((F.col("gy") + i) * cell_km / geo.KM_PER_DEG_LAT + d) for i, d in ((0, -tiny), (1, tiny)))
+    east = (F.col("gx") + 1) * cell_km / geo.KM_PER_DEG_LON + tiny
+    always = (F.col("lat_low") < south) & (F.col("lat_high") > north) & (F.col("lon_low") > east)
+    return (cells.groupBy("gy", "gx", "zone_id")
+            .agg((F.count(F.when(always, 1)) % 2 == 1).alias("inside"),
+                 F.collect_list(F.when(~always, F.col("side"))).alias("sides"))
+            .where(F.col("inside") | (F.size("sides") > 0)))
+
+
+def _points_in_polygons(points: DataFrame, zones: DataFrame, cell_km: float) -> DataFrame:
+    gy, gx = geo.grid_cell(F.col("lat"), F.col("lon"), cell_km)
+    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("*", gy.alias("gy"), gx.alias("gx"))
+    crossed = F.size(F.filter("sides", lambda s: geo.ray_crosses(F.col("lat"), F.col("lon"), s["p"], s["q"]))) % 2 == 1
+    return pts.join(broadcast_if_small(polygon_cells(zones, cell_km)), ["gy", "gx"]).where(F.col("inside") != crossed)
+
+
 def within_polygon(points: DataFrame, zones: DataFrame, cell_km: float = 1.0) -> DataFrame:
     """(event_id, imsi, zone_id) for every point inside a polygon zone, by even-odd ray casting.
 
-    Polygons are keyed by the grid cells of their bounding box; only points
-    in those cells are tested.
+    Polygons are cut up by a grid beforehand (see :func:`polygon_cells`), so
+    a point is tested against the few sides near it.
     """
-    polys = polygon_zones(zones).where(F.size("polygon") >= 3).select(
-        "zone_id", "polygon",
-        F.array_min(F.transform("polygon", lambda p: p["lat"])).alias("lat0"),
-        F.array_max(F.transform("polygon", lambda p: p["lat"])).alias("lat1"),
-        F.array_min(F.transform("polygon", lambda p: p["lon"])).alias("lon0"),
-        F.array_max(F.transform("polygon", lambda p: p["lon"])).alias("lon1"))
-    y0, x0 = geo.grid_cell(F.col("lat0"), F.col("lon0"), cell_km)
-    y1, x1 = geo.grid_cell(F.col("lat1"), F.col("lon1"), cell_km)
-    cells = (polys.select("zone_id", "polygon", F.explode(F.sequence(y0, y1)).alias("gy"),
-                          x0.alias("_x0"), x1.alias("_x1"))
-             .select("zone_id", "polygon", "gy", F.explode(F.sequence("_x0", "_x1")).alias("gx")))
-    cells = broadcast_if_small(cells)
-    gy, gx = geo.grid_cell(F.col("lat"), F.col("lon"), cell_km)
-    pts = (points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-           .select("event_id", "imsi", "lat", "lon", gy.alias("gy"), gx.alias("gx")))
-    return (pts.join(cells, ["gy", "gx"])
-            .where(geo.point_in_ring(F.col("lat"), F.col("lon"), F.col("polygon")))
-            .select("event_id", "imsi", "zone_id"))
+    pts = points.select("event_id", "imsi", "lat", "lon")
+    return _points_in_polygons(pts, zones, cell_km).select("event_id", "imsi", "zone_id")
+
+
+def zone_footfall(points: DataFrame, zones: DataFrame, cell_km: float = 1.0) -> DataFrame:
+    """Distinct subscribers per zone and clock hour, and how many of them were ever there at night.
+
+    Zones may overlap; each counts its own visitors.  Repeated positions
+    change nothing.
+    """
+    pts = points.select("imsi", calendar.hour_start(F.col("ts")).alias("hour_ts"), "lat", "lon")
+    circles = circle_zones(zones).select("zone_id", "center_lat", "center_lon", "radius_km")
+    visits = (_points_in_circles(pts, circles, cell_km, strict=False).select("zone_id", "hour_ts", "imsi")
+              .unionByName(_points_in_polygons(pts, zones, cell_km).select("zone_id", "hour_ts", "imsi")).distinct())
+    nights = visits.where(calendar.is_night(F.col("hour_ts"))).select("zone_id", "imsi", F.lit(1).alias("night")).distinct()
+    per_hour = visits.join(nights, ["zone_id", "imsi"], "left").groupBy("zone_id", "hour_ts").agg(
+        F.count(F.lit(1)).alias("n_imsi"), F.count("night").alias("n_overnight"))
+    return per_hour.join(zones.select("zone_id", "name"), "zone_id").select("zone_id", "hour_ts", "name", "n_imsi", "n_overnight")
 
 
 def neighbour_pairs(points: DataFrame, km: float, id_col: str = "id") -> DataFrame:

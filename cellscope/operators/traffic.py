@@ -33,9 +33,9 @@ def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1)
 
 
-def cell_load(events: DataFrame) -> DataFrame:
-    """Hit rows and exact distinct non-null identificators per cell key."""
-    return events.groupBy(*CELL_KEY).agg(
+def cell_load(events: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Hit rows and exact distinct non-null identificators per cell key, and per columns ``by``."""
+    return events.groupBy(*(by or []), *CELL_KEY).agg(
         F.count(F.lit(1)).alias("n_gprs"),
         F.count_distinct("identificator").alias("uniq_ident"),
     )
@@ -60,9 +60,10 @@ def station_load_approx(stations: DataFrame, events: DataFrame, start, end, log_
     A sketch of ``2 ** log_entries`` entries is exact up to about that many
     owners and within one or two percent beyond.
     """
+    owner = F.concat(F.lit("="), "identificator")  # sketches ignore empty text
     load = time_slice(events, start, end, "timestamp").groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).alias("n_gprs"),
-        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("identificator", log_entries)), F.lit(0)).alias("uniq_ident"))
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(owner, log_entries)), F.lit(0)).alias("uniq_ident"))
     return (stations.select("id", "lat", "lon", *CELL_KEY)
             .join(load, CELL_KEY, "inner")
             .select("id", "lat", "lon", "n_gprs", "uniq_ident"))
@@ -120,8 +121,8 @@ def expand_by_count(df: DataFrame, n_col: str = "x", k_col: str = "k",
             .select(*keep, F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_col).cast("long") - 1)).alias(k_col)))
 
 
-def erlang_load(placed_calls: DataFrame, slot_seconds: int = 900) -> DataFrame:
-    """Busy seconds and Erlangs per cell and slot from calls placed on cells.
+def _busy_micros(placed_calls: DataFrame, slot_seconds: int) -> DataFrame:
+    """Busy microseconds per cell and slot, with the slot's number since the epoch.
 
     ``placed_calls`` has ``cgi``, ``ts`` and ``duration_s`` (> 0).  A call
     occupies ``[ts, ts + duration)``; it is exploded into the slots it
@@ -135,12 +136,35 @@ def erlang_load(placed_calls: DataFrame, slot_seconds: int = 900) -> DataFrame:
     spans = placed_calls.select(
         "cgi", start_us.alias("s_us"), end_us.alias("e_us"),
         F.explode(F.sequence(first, last)).alias("slot"))
-    overlap = (F.least(F.col("e_us"), (F.col("slot") + 1) * slot_us)
-               - F.greatest(F.col("s_us"), F.col("slot") * slot_us)) / 1e6
-    return (spans.select("cgi", "slot", overlap.alias("ov"))
-            .groupBy("cgi", "slot").agg(F.sum("ov").alias("busy_s"))
-            .select("cgi", F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start"),
-                    "busy_s", (F.col("busy_s") / float(slot_seconds)).alias("erlang")))
+    overlap = F.least(F.col("e_us"), (F.col("slot") + 1) * slot_us) - F.greatest(F.col("s_us"), F.col("slot") * slot_us)
+    return spans.groupBy("cgi", "slot").agg(F.sum(overlap).alias("busy_us"))
+
+
+def erlang_load(placed_calls: DataFrame, slot_seconds: int = 900) -> DataFrame:
+    """Busy seconds and Erlangs per cell and slot from calls placed on cells."""
+    busy_s = F.col("busy_us") / 1e6
+    return _busy_micros(placed_calls, slot_seconds).select(
+        "cgi", F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start"),
+        busy_s.alias("busy_s"), (busy_s / float(slot_seconds)).alias("erlang"))
+
+
+def erlang_busy_hour(placed_calls: DataFrame) -> DataFrame:
+    """The hour with most busy seconds of each cell and UTC day, ties to the earlier one."""
+    hours = _busy_micros(placed_calls, 3600)
+    best = hours.groupBy("cgi", F.floor(F.col("slot") / 24).alias("day")).agg(
+        F.max(F.struct("busy_us", (-F.col("slot")).alias("earliest"))).alias("b"))
+    busy_s = F.col("b.busy_us") / 1e6
+    return best.select("cgi", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+                       F.timestamp_seconds(-F.col("b.earliest") * 3600).alias("busy_hour"),
+                       busy_s.alias("busy_s"), (busy_s / 3600.0).alias("erlang"))
+
+
+def weekly_shares(daily: DataFrame) -> DataFrame:
+    """Daily station loads with the total of their week, Monday to Sunday, and the day's share in it."""
+    week = Window.partitionBy("id", "week_start")
+    return (daily.select("id", "day", F.date_trunc("week", "day").cast("date").alias("week_start"), "n_gprs", "uniq_ident")
+            .withColumn("week_n_gprs", F.sum("n_gprs").over(week))
+            .withColumn("share", F.col("n_gprs") / F.col("week_n_gprs")))
 
 
 def hourly_counts(stations: DataFrame, events: DataFrame) -> DataFrame:

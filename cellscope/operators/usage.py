@@ -178,3 +178,37 @@ def shared_apn_pairs(conn: DataFrame, slot_seconds: int = 900, max_bin: int = 20
     return (l.join(r, ["apn", "time_bin"]).where(F.col("a") < F.col("b"))
             .groupBy("a", "b", "apn").agg(F.count(F.lit(1)).alias("n_bins"))
             .where(F.col("n_bins") >= min_bins))
+
+
+def daily_screen(conn: DataFrame) -> DataFrame:
+    """One row per UTC day and subscriber with a connection: contacts, triangles, data volume, new APNs.
+
+    The call graphs of all days are searched for triangles at once, keyed
+    by day.  An APN is new on the first day on which the subscriber uses it.
+    """
+    day, data = F.to_date("ts").alias("day"), F.col("type") == "GPRS"
+    call = (F.col("type") == "GSM") & (F.col("peer") != F.col("imsi"))
+    used = conn.groupBy(day, "imsi", F.when(data, F.lower("apn")).alias("apn")).agg(
+        F.count_if(call).alias("n_calls"), F.count_if(data).alias("n_sessions"),
+        F.sum(F.when(data, F.col("bytes"))).alias("bytes"))
+    active = used.groupBy("day", "imsi").agg(
+        *[F.sum(c).alias(c) for c in ("n_calls", "n_sessions", "bytes")], F.count("apn").alias("n_apns"))
+    new = (used.where(F.col("apn").isNotNull()).groupBy("imsi", "apn").agg(F.min("day").alias("day"))
+           .groupBy("day", "imsi").agg(F.count(F.lit(1)).alias("n_new_apns")))
+
+    pairs = gsm_calls(conn).groupBy(day, F.least("imsi", "peer").alias("a"), F.greatest("imsi", "peer").alias("b")).agg(
+        F.max(F.col("imsi") < F.col("peer")).alias("up"), F.max(F.col("imsi") > F.col("peer")).alias("down"))
+    ends = pairs.select("day", F.inline(F.array(
+        F.struct(F.col("a").alias("imsi"), F.col("up").alias("called"), F.col("down").alias("was_called")),
+        F.struct(F.col("b").alias("imsi"), F.col("down").alias("called"), F.col("up").alias("was_called")))))
+    contacts = ends.groupBy("day", "imsi").agg(
+        F.count_if("called").alias("n_callees"), F.count_if("was_called").alias("n_callers"),
+        F.count_if(F.col("called") & F.col("was_called")).alias("n_mutual"))
+    corners = graph.triangles(pairs.select("day", "a", "b"), ["day"]).select("day", F.explode(F.array("t1", "t2", "t3")).alias("imsi"))
+    triangles = corners.groupBy("day", "imsi").agg(F.count(F.lit(1)).alias("n_triangles"))
+
+    out = active
+    for part in (contacts, triangles, new):
+        out = out.join(part, ["day", "imsi"], "left")
+    counts = ["n_calls", "n_callees", "n_callers", "n_mutual", "n_triangles", "n_sessions", "bytes", "n_apns", "n_new_apns"]
+    return out.select("day", "imsi", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators import anomaly, combined, graph, mining, mobility, placement, spatial, traffic, usage
-from cellscope.session import ensure_utc, fresh_dir
-from cellscope.sources import files, ingest, tables
+from cellscope.session import cut_lineage, ensure_utc, fresh_dir, path_exists
+from cellscope.sources import daily, files, ingest, tables
 
 UTC = dt.timezone.utc
 LOAD_DAY = dt.date(2026, 12, 21)
@@ -74,6 +74,13 @@ def station_load_daily(spark: SparkSession, data_dir: str, day: dt.date = LOAD_D
     return spark.read.schema(load.schema).parquet(path)
 
 
+def station_load_week_rollup(spark, data_dir, table_uri: str | None = None):
+    """Each day's share in its station's week, from daily loads that are saved first where they changed."""
+    saved = daily.refresh_daily_loads(_t(spark, data_dir, "base_stations"), _t(spark, data_dir, "gprs_data"),
+                                      table_uri or fresh_dir(spark, "station_load"))
+    return traffic.weekly_shares(saved)
+
+
 def station_load_approx(spark, data_dir, day: dt.date = LOAD_DAY):
     start, end = traffic.day_bounds(day)
     return traffic.station_load_approx(_t(spark, data_dir, "base_stations"), _t(spark, data_dir, "gprs_data"), start, end)
@@ -101,6 +108,11 @@ def erlang_load(spark, data_dir, slot_seconds: int = 900):
     return traffic.erlang_load(placed, slot_seconds)
 
 
+def erlang_busy_hour(spark, data_dir):
+    calls = _conn(spark, data_dir, "type = 'GSM' AND duration_s > 0")
+    return traffic.erlang_busy_hour(placement.placed(calls, _pos(spark, data_dir), TTL_S))
+
+
 def geohash_density(spark, data_dir, precision: int = 6):
     return traffic.geohash_density(_pos(spark, data_dir), precision)
 
@@ -175,12 +187,17 @@ def calibrate_thresholds_approx(spark, data_dir, lo: float = 0.01, hi: float = 0
 
 
 def anomaly_flags(spark, data_dir):
-    scores = _calibration_scores(spark, data_dir).persist()
+    scores = cut_lineage(_calibration_scores(spark, data_dir))
     thr = anomaly.calibrate_thresholds(scores)
     recent = traffic.time_slice(scores, FLAG_WINDOW[0], FLAG_WINDOW[1], "hour_ts")
     return anomaly.anomaly_flags(recent, thr)
 
 
+def station_incidents(spark, data_dir, window: tuple[dt.datetime, dt.datetime] = FLAG_WINDOW):
+    scores = cut_lineage(_calibration_scores(spark, data_dir))
+    return anomaly.incidents(_hourly(spark, data_dir), scores, anomaly.calibrate_thresholds(scores), *window)
+
+
 # ---------------------------------------------------------------- call graph
 
 def call_graph_edges(spark, data_dir):
@@ -196,8 +213,18 @@ def bfs_shortest_paths(spark, data_dir, from_id: int = 999010999000001, to_id: i
     return graph.bfs_paths(_call_edges(spark, data_dir), from_id, to_id, max_path_length)
 
 
+def paths_between_groups(spark, data_dir, min_callees: int = 20, since: dt.datetime = SPLIT_TS, max_path_length: int = 5):
+    """Shortest call chains from bulk callers to subscribers who first appear at or after ``since``."""
+    conn = _conn(spark, data_dir, "type = 'GSM'")
+    g = graph.call_graph(conn)
+    new = graph.new_callers(conn, since).withColumn("is_new", F.lit(True))
+    vertices = graph.degrees(g).join(new, "id", "left")
+    return graph.paths_between(graph.Graph(vertices, g.edges), F.col("out_degree") >= min_callees, "is_new", max_path_length)
+
+
 def landmark_hops(spark, data_dir, landmarks: list[int] | None = None):
-    return graph.landmark_hops(_call_edges(spark, data_dir), landmarks or LANDMARKS)
+    g = _call_graph(spark, data_dir)
+    return graph.landmark_hops(g.edges, landmarks or LANDMARKS, g.vertices)
 
 
 def mutual_call_pairs(spark, data_dir):
@@ -262,6 +289,12 @@ def ego_graph(spark, data_dir, seed: int = SEED, min_duration: int = 60):
     return graph.ego_graph(_call_edges(spark, data_dir), seed, min_duration)
 
 
+def seed_ego_networks(spark, data_dir, seeds: DataFrame | None = None, hops: int = 1):
+    """Networks of mutual contacts of ``seeds`` (a column ``id``), by default of newly seen callers."""
+    conn = _conn(spark, data_dir, "type = 'GSM'")
+    return graph.ego_networks(graph.call_edges(conn), graph.new_callers(conn, SPLIT_TS) if seeds is None else seeds, hops)
+
+
 def ego_motifs(spark, data_dir, seed: int = SEED, min_duration: int = 60):
     e = _call_edges(spark, data_dir)
     ego = graph.ego_graph(e, seed, min_duration).persist()
@@ -340,6 +373,10 @@ def within_polygon(spark, data_dir):
     return spatial.within_polygon(_pos(spark, data_dir), _t(spark, data_dir, "zones"))
 
 
+def zone_footfall(spark, data_dir):
+    return spatial.zone_footfall(_t(spark, data_dir, "positions"), _t(spark, data_dir, "zones"))
+
+
 def getis_ord_hotspots(spark, data_dir, day: dt.date = LOAD_DAY, radius_km: float = 1.0):
     st = _t(spark, data_dir, "base_stations")
     start, end = traffic.day_bounds(day)
@@ -389,6 +426,18 @@ def co_travel_without_calls(spark, data_dir):
     return pairs.join(calls, ["a", "b"], "left_anti")
 
 
+def seed_companions(spark, data_dir, seeds: DataFrame | None = None):
+    """Who was near each of ``seeds`` (a column ``imsi``), by default of subscribers first seen after the split."""
+    pos = _pos(spark, data_dir)
+    if seeds is None:
+        seeds = pos.groupBy("imsi").agg(F.min("ts").alias("first")).where(F.col("first") >= F.lit(SPLIT_TS))
+    return mobility.companions(pos, seeds)
+
+
+def commute_flows(spark, data_dir):
+    return mobility.commute_flows(_pos(spark, data_dir), _t(spark, data_dir, "base_stations"))
+
+
 def convening(spark, data_dir):
     return mobility.convening(_pos(spark, data_dir))
 
@@ -407,6 +456,10 @@ def mass_dialers(spark, data_dir):
     return usage.mass_dialers(_conn(spark, data_dir))
 
 
+def daily_subscriber_screen(spark, data_dir):
+    return usage.daily_screen(_conn(spark, data_dir))
+
+
 def household_triples(spark, data_dir):
     return usage.household_triples(_conn(spark, data_dir), mobility.night_cells(_pos(spark, data_dir)))
 
@@ -546,7 +599,7 @@ def anomaly_score_stream(spark, data_dir, as_of: dt.datetime = AS_OF, out_uri: s
 
     out = out_uri or fresh_dir(spark, "anomaly_stream")
     # The baseline is computed once and stored, so it stays fixed while the stream runs and when it restarts.
-    if not streams.table_exists(spark, out + "/baseline/_SUCCESS"):
+    if not path_exists(spark, out + "/baseline/_SUCCESS"):
         anomaly.mad_baseline(_hourly(spark, data_dir), as_of).write.mode("overwrite").parquet(out + "/baseline")
     baseline = spark.read.parquet(out + "/baseline")
     return streams.anomaly_score_stream(spark, tables.table_path(data_dir, "station_hourly"), baseline, as_of,

@@ -21,7 +21,7 @@ CDR_FIELDS = ["conn_id", "imsi", "ts", "type", "peer", "apn", "duration_s", "byt
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 INT_PATTERN = r"^-?\d+$"
-IDENT_PATTERN = r"^ID\d+$"
+IDENT_PATTERN = r"^ID\d+\z"  # $ would let a line break follow
 
 
 def _int_ok(c: Column) -> Column:
@@ -159,5 +159,5 @@ def ingest_gprs_by_day(events: DataFrame, store_uri: str, quarantine_uri: str) -
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         load_folder(events, quarantine_uri))
     days = [r["day"] for r in valid.select("day").distinct().collect()]
-    return events.sparkSession.read.parquet(store_uri).where(F.col("day").isin(days)).select(
+    return events.sparkSession.read.schema(valid.schema).parquet(store_uri).where(F.col("day").isin(days)).select(
         "timestamp", "identificator", "code", "lac", "cellid", "day")

@@ -14,16 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cellscope import schemas
 from cellscope.operators import anomaly
+from cellscope.session import path_exists
 
-
-def table_exists(spark: SparkSession, uri: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+DAY = StructField("day", DateType())
 
 
 def _source(spark: SparkSession, schema, source_uri: str, max_files_per_trigger: int) -> DataFrame:
@@ -40,7 +37,7 @@ def _source(spark: SparkSession, schema, source_uri: str, max_files_per_trigger:
 def _same_days(spark: SparkSession, table_uri: str, batch: DataFrame) -> DataFrame:
     """The table's rows of the few days that a batch holds; other day partitions are not read."""
     days = [r.day for r in batch.select("day").distinct().collect()]
-    return spark.read.parquet(table_uri).where(F.col("day").isin(days))
+    return spark.read.schema(batch.schema).parquet(table_uri).where(F.col("day").isin(days))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -61,7 +58,7 @@ def positions_dedup_batch(table_uri: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         b = batch.dropDuplicates(["event_id"]).withColumn("day", F.to_date("ts"))
-        if table_exists(spark, table_uri):
+        if path_exists(spark, table_uri):
             seen = _same_days(spark, table_uri, b).select("day", "event_id")
             b = b.join(seen, ["day", "event_id"], "left_anti")
         b.write.mode("append").partitionBy("day").parquet(table_uri)
@@ -76,7 +73,8 @@ def positions_stream_dedup(spark: SparkSession, source_uri: str, table_uri: str,
     q = (stream.writeStream.foreachBatch(positions_dedup_batch(table_uri))
          .option("checkpointLocation", checkpoint_uri).trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(table_uri).select(*[f.name for f in schemas.POSITIONS.fields], "day")
+    table = StructType([*schemas.POSITIONS.fields, DAY])  # a table without rows has no schema of its own
+    return spark.read.schema(table).parquet(table_uri)
 
 
 # ---------------------------------------------------------------- hourly cell load
@@ -134,7 +132,7 @@ def anomaly_score_stream(spark: SparkSession, source_uri: str, baseline: DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.select(*cols, F.to_date("hour_ts").alias("day")).dropDuplicates(["station_id", "hour_ts"])
-        if table_exists(spark, table_uri):
+        if path_exists(spark, table_uri):
             scored_before = _same_days(spark, table_uri, b).select("station_id", "hour_ts")
             b = b.join(scored_before, ["station_id", "hour_ts"], "left_anti")
         b.write.mode("append").partitionBy("day").parquet(table_uri)
@@ -142,4 +140,5 @@ def anomaly_score_stream(spark: SparkSession, source_uri: str, baseline: DataFra
     q = (scored.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint_uri).trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(table_uri).select(*cols)
+    table = StructType([*[scored.schema[c] for c in cols], DAY])
+    return spark.read.schema(table).parquet(table_uri).select(*cols)

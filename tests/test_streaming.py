@@ -78,3 +78,14 @@ def test_mad_score_stated_example(spark):
     assert round(r.z_mad, 4) == 3.2761
     rec = anomaly.recover_counts(anomaly.mad_score(cur, base)).first()
     assert round(rec.x_recovered, 6) == 1300.0
+
+
+def test_anomaly_stream_goes_on_after_a_file_without_scored_hours(spark, scratch_dir):
+    hours = [dt.datetime(2026, 12, d, 5, tzinfo=dt.timezone.utc) for d in (14, 28)]
+    for i, hour in enumerate(hours):
+        rows = spark.createDataFrame([(1, hour, 1, 5, 0.0, 0.0, 10)], "station_id int, hour_ts timestamp, dow int, hour int, lat double, lon double, x long")
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.STATION_HOURLY.fields]).coalesce(1).write.parquet(f"{scratch_dir}/parts/{i}")
+    flatten_source(spark, [f"{scratch_dir}/parts/{i}" for i in range(2)], f"{scratch_dir}/src")
+    base = spark.createDataFrame([(1, 1, 5, 1.0, 0.5, "ok")], "station_id int, dow int, hour int, m double, s double, status string")
+    out = streams.anomaly_score_stream(spark, f"{scratch_dir}/src", base, jobs.AS_OF, f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
+    assert [r.x_new for r in out.collect()] == [10]
