@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Set
 
 import pyarrow as pa
@@ -22,8 +23,10 @@ from cellscope.llm.text import record_batch, strings, type_of
 WINDOW_LINES = 3
 SURGE = 60  # characters in a window where text begins, on pages that mark no article
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-                   r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# Every alternative ends at the end of the page at the latest, and none gives back what it took, so a page is
+# scanned once however broken it is.  A quote that is never closed is an ordinary character.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)"
+                   r"|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 
 # Elements whose content is no markup, and is never shown as text.
@@ -35,6 +38,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Elements that end where one of these starts, or where their parent ends.
+BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3",
+          "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+            "tr": {"tr"}, "option": {"option"}}
 # Class names, ids and roles that mark text which is not the page's own.  Only whole names count: a
 # wrapper called with-sidebar or has-comments holds the page's text.
 NOT_MAIN = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -102,7 +110,9 @@ def lines_of(page: str, shown: Set[int] = frozenset()) -> tuple[list[tuple[str,
     def hide(name: str, place: int) -> None:
         hidden.setdefault("inner article" if name == "article" and in_main else name, place)
 
-    skipped, depth = "", 0  # the boilerplate element that is open, and how often inside itself
+    skipped = ""  # the boilerplate element that is open
+    around: Counter[str] = Counter()  # open elements outside it
+    within: Counter[str] = Counter()  # open elements inside it, itself included
     at = 0
 
     def text(end: int) -> None:
@@ -131,12 +141,20 @@ def lines_of(page: str, shown: Set[int] = frozenset()) -> tuple[list[tuple[str,
                 at = end.end() if end else len(page)
             continue
         if skipped:
-            if name in MAIN and not closing:
-                hide(name, m.start())
-            if name == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
+            if closing:
+                ended = not within[name] and around[name] > 0 and name not in INLINE
+                if within[name]:
+                    within[name] -= 1
+                    skipped = skipped if within[skipped] else ""
+            else:
+                ended = name in ENDED_BY.get(skipped, ()) and within.total() == 1
+                if not ended and name in MAIN:
+                    hide(name, m.start())
+                if not ended and name not in VOID and (name == skipped or name not in ENDED_BY):
+                    within[name] += 1
+            if not ended:
+                continue
+            skipped = ""
         if name not in INLINE:
             end_line()
         elif name == "br":
@@ -148,10 +166,14 @@ def lines_of(page: str, shown: Set[int] = frozenset()) -> tuple[list[tuple[str,
             if inner or m[3] and _is_boilerplate(m[3]):
                 if name in INLINE:
                     parts.append(" ")
-                skipped, depth = name, 1
+                skipped, within = name, Counter([name])
                 if name in MAIN:
                     hide(name, m.start())
                 continue
+        if closing:
+            around[name] -= around[name] > 0
+        elif name not in VOID:
+            around[name] += 1
         if name in MAIN:
             in_main = max(0, in_main + (-1 if closing else 1))
             found.add(name)
@@ -183,16 +205,25 @@ def main_text(page: str) -> str:
     if marked:
         lengths = [len(text) * inside for text, _, inside in lines]
         keep = text_between(lengths, 1)
-    else:
-        lengths = [max(0, len(text) - 2 * linked) for text, linked, _ in lines]
-        keep = text_between(lengths, SURGE)
-    return "\n".join(text for (text, _, _), n, k in zip(lines, lengths, keep) if k and n)
+        return "\n".join(text for (text, _, _), n, k in zip(lines, lengths, keep) if k and n)
+    lengths = [max(0, len(text) - linked) for text, linked, _ in lines]
+    largest = max((sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))), default=0)
+    keep = text_between(lengths, max(1, min(SURGE, largest)))
+    # Lines that are nothing but links belong to the text if it goes on after them, else to a menu beside it.
+    out: list[str] = []
+    links: list[str] = []
+    for (text, _, _), n, k in zip(lines, lengths, keep):
+        if k and n:
+            out += [*links, text] if out else [text]
+        links = [*links, text] if k and not n else []
+    return "\n".join(out)
 
 
 def extract(df: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``df`` with its html replaced by ``text`` and ``n_chars``, the code points of it; other columns stay.
 
     Null, empty and broken pages give what text they have, or an empty one.
+    Time grows with the length of a page, whatever it holds.
     """
     rest = [c for c in df.columns if c not in (html_col, "text", "n_chars")]
     pages = df.select(*rest, html_col)

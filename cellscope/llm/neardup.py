@@ -1,21 +1,23 @@
 """Near-duplicate documents by weighted min-hashing with darts.
 
-Each distinct run of five words of a text is an element.  A fixed random
-set of darts falls on the plane of weight and rank above every element; a
+Each distinct run of five words of a text is an element, and its weight is
+how often it occurs there.  A fixed random set of darts falls on the plane of weight and rank above every element; a
 text sees the darts below its weights, and for each signature coordinate
 keeps the dart of lowest rank.  Only darts of low rank are ever generated,
 so a signature costs little more than one hash per element.  Two texts
 agree on a coordinate with the probability of their weighted Jaccard
 similarity.
 
-Signatures are cut into bands.  Texts that share a band are compared
-exactly, without forming all pairs of a band's members:
+Signatures are cut into bands.  Texts that share a band are compared without
+forming all pairs of a band's members:
 
 1. texts with equal elements collapse to the first of them;
 2. every member of a band is compared with its most central one, the leader;
 3. members that are not in the group of the leader are compared with the
    members of other groups in their band.
 
+Signatures decide pairs whose estimated similarity lies far from the limit.
+All others are compared exactly, in one pass over the texts at the end.
 Classes are the connected components of the links found.
 """
 
@@ -33,13 +35,16 @@ from pyspark.sql import functions as F
 from cellscope.llm.steps import Steps
 from cellscope.llm.text import find_words, id_and_text, mix, record_batch, text_blocks, type_of, word_hashes
 from cellscope.operators.graph import Graph, connected_components
+from cellscope.operators.skew import join_hot
+from cellscope.session import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
-FINE = 600           # coordinates of the signatures that compare groups
+FINE = 320           # coordinates by which pairs are compared, a byte each
 BLOCK = 256          # members of a band compared at once
+TOO_LOW, SURE = 4, 5 # standard deviations below and above the limit beyond which an estimate decides
 
 FIRST_RANKS = 2.0 ** -9  # lowest rank band; each next one is as wide as all before
 _UNIT = 2.0 ** -53
@@ -104,8 +109,8 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n:
         limits = np.where(short, 2 * limits, 0.0)  # more darts for sets with an empty coordinate
 
 
-def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
-    """Sorted distinct hashes of the runs of ``size`` words of each text; a shorter text is one run."""
+def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes of the runs of ``size`` words of each text, and their numbers; a shorter text is one run."""
     low, starts, ends = find_words(data, bounds)
     words = word_hashes(low, starts, ends)
     runs = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
@@ -115,47 +120,54 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.n
     out = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= size:
-            out.append(np.unique(runs[a:b - size + 1]))
+            out.append(np.unique(runs[a:b - size + 1], return_counts=True))
         else:
             h = np.zeros(min(1, b - a), dtype=np.uint64)
             for w in words[a:b]:
                 h = h * np.uint64(0x100000001B3) + w
-            out.append(h)
+            out.append((h, np.ones(len(h), dtype=np.int64)))
     return out
 
 
-def band_hashes(elements: np.ndarray, owner: np.ndarray, n: int, bands: int, rows: int) -> pa.Array:
-    """One hash per band of each set's signature, as lists."""
-    sig = signatures(mix(elements), np.ones(len(elements)), owner, n, bands * rows).reshape(-1, bands, rows)
-    out = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
-    for i in range(rows):
-        out = mix(out ^ sig[:, :, i])
-    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(out.ravel().view(np.int64)))
-
-
 def document_signatures(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per document: number of distinct shingles, a 128-bit key of the set, and one hash per band."""
+    """Per document: number of shingles, a 128-bit key of them, a hash per band, and a byte per coordinate."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, bounds in text_blocks(batches):
             sets = shingle_hashes(data, bounds, words)
-            n = np.array([len(s) for s in sets])
-            elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), n)
-            ends = np.concatenate([[0], np.cumsum(n)])
-            sums = [np.concatenate([[0], np.cumsum(mix(elements + np.uint64(s)))]).astype(np.uint64) for s in (1, 2)]
-            keys = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
-            yield record_batch({id_col: ids, "n": n.astype(np.int64), "k1": keys[0], "k2": keys[1],
-                                "bands": band_hashes(elements, owner, len(sets), bands, rows)})
+            elements, counts = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
+            owner = np.repeat(np.arange(len(sets)), [len(s[0]) for s in sets])
+            ends = np.concatenate([[0], np.cumsum([len(s[0]) for s in sets])])
+            keys = []
+            for seed in (1, 2):
+                sums = np.concatenate([[0], np.cumsum(mix(elements + np.uint64(seed)) * counts.astype(np.uint64))]).astype(np.uint64)
+                keys.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
+            sig = signatures(mix(elements), counts.astype(np.float64), owner, len(sets), max(FINE, bands * rows))
+            hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
+            for i in range(rows):
+                hashes = mix(hashes ^ sig[:, i:bands * rows:rows])
+            at = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands)
+            yield record_batch({
+                id_col: ids, "n": np.bincount(owner, counts, len(sets)).astype(np.int64), "k1": keys[0], "k2": keys[1],
+                "bands": pa.ListArray.from_arrays(at, pa.array(hashes.ravel().view(np.int64))),
+                "sig": pa.array([row.tobytes() for row in mix(sig[:, :FINE]).astype(np.uint8)], pa.binary())})
 
     return id_and_text(df, id_col, text_col).mapInArrow(
-        run, f"`{id_col}` {type_of(df, id_col)}, n bigint, k1 bigint, k2 bigint, bands array<bigint>")
+        run, f"`{id_col}` {type_of(df, id_col)}, n bigint, k1 bigint, k2 bigint, bands array<bigint>, sig binary")
 
 
 def shingle_sets(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: its distinct shingles as 32-bit hashes."""
+    """Per document: its shingles as 32-bit hashes, the second and later occurrences of one hashed apart.
+
+    Common elements and sizes of such sets give the weighted similarity.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, bounds in text_blocks(batches):
-            sets = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in shingle_hashes(data, bounds, words)]
+            sets = []
+            for elements, counts in shingle_hashes(data, bounds, words):
+                occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                apart = mix(np.repeat(elements, counts) + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                sets.append((apart >> np.uint64(32)).astype(np.uint32).view(np.int32))
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             yield record_batch({id_col: ids, "shingles": pa.ListArray.from_arrays(
                 pa.array(ends), pa.array(np.concatenate(sets)))})
@@ -173,17 +185,42 @@ def _join_hot(left: DataFrame, right: DataFrame, keys: list[str], spread: str, h
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _limits(similarity: float) -> tuple[float, float]:
+    """Numbers of equal coordinates below which a pair is too unlike, and from which it is surely alike."""
+    deviation = math.sqrt(similarity * (1 - similarity) * FINE)
+    return similarity * FINE - TOO_LOW * deviation, similarity * FINE + SURE * deviation
+
+
+def _judged(pairs: DataFrame, sigs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b, lead_weight) that look alike by their signatures, and whether that is sure."""
+    leads = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n_rows")).join(
+        sigs.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a")), "a")
+    both = join_hot(pairs, leads, ["a"], pairs.count()).join(
+        sigs.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sig").alias("sig_b")), "b")
+    low, sure = _limits(similarity)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, FINE) for c in ("sig_a", "sig_b"))
+            equal = pa.array((x == y).sum(axis=1))
+            yield record_batch({c: batch.column(c) for c in ("a", "b", "lead_weight")} | {"equal": equal})
+
+    near = both.where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b", "lead_weight", "sig_a", "sig_b")
+    id_type = type_of(pairs, "a")
+    return (near.mapInArrow(run, f"a {id_type}, b {id_type}, lead_weight double, equal bigint")
+            .where(F.col("equal") >= low).withColumn("sure", F.col("equal") >= sure).drop("equal"))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The rows of pairs (a, b) whose exact Jaccard similarity is high enough."""
-    taking_part = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    """The pairs (a, b) whose exact weighted Jaccard similarity is high enough."""
+    taking_part = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = shingle_sets(texts.join(taking_part, "id", "left_semi"), "id", "text", words)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     sizes = F.size("x") + F.size("y")
     # Jaccard = common / (sizes - common)
-    return (both.where(F.least(F.size("x"), F.size("y")) >= similarity * F.greatest(F.size("x"), F.size("y")))
-            .withColumn("common", F.size(F.array_intersect("x", "y")))
-            .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select(pairs.columns))
+    return (both.withColumn("common", F.size(F.array_intersect("x", "y")))
+            .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select("a", "b"))
 
 
 def _led_bands(firsts: DataFrame) -> DataFrame:
@@ -192,12 +229,12 @@ def _led_bands(firsts: DataFrame) -> DataFrame:
     The original of many copies shares more bands with them than they do
     with each other, so the member with the most company leads.
     """
-    members = firsts.where("bands IS NOT NULL").select("id", "n", F.explode("bands").alias("band"))
+    members = firsts.where("bands IS NOT NULL").select("id", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     company = _join_hot(members, sizes, ["band"], "id").groupBy("id").agg(
-        F.first("n").alias("n"), F.collect_set(F.struct("band", "size")).alias("own"))
+        F.collect_set(F.struct("band", "size")).alias("own"))
     weight = F.aggregate("own.size", F.lit(0).cast("long"), lambda total, size: total + size) + F.abs(F.hash("id") / 2.0 ** 31)
-    members = company.select("id", "n", weight.alias("weight"), F.inline("own"))
+    members = company.select("id", weight.alias("weight"), F.inline("own"))
     leads = members.groupBy("band").agg(F.max_by("id", "weight").alias("lead"), F.max("weight").alias("lead_weight"))
     return _join_hot(members.drop("weight"), leads, ["band"], "id")
 
@@ -214,67 +251,56 @@ def _groups(links: DataFrame) -> DataFrame:
     return groups
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, similarity: float,
-                   bands: int, rows: int, steps: Steps) -> DataFrame:
-    """Pairs (a, b) of different groups within a band that look similar enough to be compared exactly.
+def _across_groups(members: DataFrame, groups: DataFrame, sigs: DataFrame, similarity: float, steps: Steps) -> DataFrame:
+    """Pairs (a, b) of different groups within a band that look alike by their signatures, and whether that is sure.
 
     Members outside the leader's group meet all other groups.  Bands are
     dealt into blocks of bounded size, and two blocks at a time are compared
-    by signatures inside a task, so only promising pairs become rows, each
-    in the first band that it shares.
+    inside a task, so only promising pairs become rows, each in the first
+    band that it shares.
     """
     placed = members.where("size > 2").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     mixed = placed.groupBy("band").agg(
         F.min("group").alias("low"), F.max("group").alias("high"),
         F.max(F.when(F.col("id") == F.col("lead"), F.col("group"))).alias("main")).where("low != high")
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
-    places = _join_hot(placed, mixed.select("band", "main"), ["band"], "id").groupBy("id", "n", "group").agg(
-        F.collect_set(F.struct("band", (F.col("group") != F.col("main")).alias("stray"), block)).alias("places"))
-    seen = texts.join(places, "id").select(F.struct("id", "n", "group", "places").alias("doc"), "text")
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, data, bounds in text_blocks(batches):
-            sets = shingle_hashes(data, bounds, words)
-            elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            sig = mix(signatures(mix(elements), np.ones(len(elements)), owner, len(sets), FINE)).astype(np.uint8)
-            yield record_batch({"doc": docs, "sig": pa.array([row.tobytes() for row in sig], pa.binary()),
-                                "bands": band_hashes(elements, owner, len(sets), bands, rows)})
-
-    signed = seen.mapInArrow(sign, f"doc {type_of(seen, 'doc')}, sig binary, bands array<bigint>")
+    places = _join_hot(placed, mixed.select("band", "main"), ["band"], "id").select(
+        "id", "group", "band", (F.col("group") != F.col("main")).alias("stray"), block)
     columns = ("id", "group", "n", "sig", "bands")
-    blocks = steps.save(signed.select("doc.id", "doc.n", "doc.group", "sig", "bands", F.inline("doc.places"))
+    blocks = steps.save(places.join(sigs.select("id", "n", "sig", "bands"), "id")
                         .groupBy("band", "stray", "block").agg(*[F.collect_list(c).alias(c) for c in columns]))
     a = blocks.where("stray").select("band", "block", *[F.col(c).alias(f"{c}_a") for c in columns])
     b = blocks.select("band", F.col("block").alias("block_b"), "stray", *columns)
     both = a.join(b, "band").where(~F.col("stray") | (F.col("block") <= F.col("block_b"))).select(
         *[f"{c}_a" for c in columns], *columns, "band")
-    least = FINE * (similarity - 4 * math.sqrt(similarity * (1 - similarity) / FINE))
-    id_type = type_of(texts, "id")
+    low, sure = _limits(similarity)
+    id_type = type_of(sigs, "id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: set[tuple] = set()
+            found: dict[tuple, bool] = {}
             for row in zip(*[c.to_pylist() for c in batch.columns]):
                 id_a, group_a, n_a, sig_a, bands_a, id_b, group_b, n_b, sig_b, bands_b, band = row
                 other = np.frombuffer(b"".join(sig_b), dtype=np.uint8).reshape(-1, FINE)
                 group_b, n_b, bands_b = np.array(group_b), np.array(n_b), np.array(bands_b)
                 for i, g, n, sig, own in zip(id_a, group_a, n_a, sig_a, np.array(bands_a)):
-                    near = (other == np.frombuffer(sig, dtype=np.uint8)).sum(axis=1) >= least
-                    near &= (group_b != g) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
+                    equal = (other == np.frombuffer(sig, dtype=np.uint8)).sum(axis=1)
+                    near = (equal >= low) & (group_b != g) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
                     near &= (bands_b == own).argmax(axis=1) == (own == band).argmax()
-                    found.update((min(i, id_b[j]), max(i, id_b[j])) for j in np.flatnonzero(near))
+                    found |= {(min(i, id_b[j]), max(i, id_b[j])): bool(equal[j] >= sure) for j in np.flatnonzero(near)}
             kind = batch.schema.field(0).type.value_type
-            yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([x for _, x in found], kind)})
+            yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([x for _, x in found], kind),
+                                "sure": pa.array(list(found.values()), pa.bool_())})
 
-    return both.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+    return both.mapInArrow(compare, f"a {id_type}, b {id_type}, sure boolean").distinct()
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per document: ``class_id``, the smallest id of its near-duplicate class, and ``n_shingles``.
 
-    Documents are linked when the Jaccard similarity of their sets of
-    word runs is at least ``similarity``; classes are connected components.
+    Documents are linked when the weighted Jaccard similarity of their word
+    runs is at least ``similarity``; classes are connected components.
     A text of fewer than ``words`` words is one run.  Null texts and texts
     without words are alone in their class.  Ids should be unique: rows
     that repeat an id repeat its result.
@@ -284,13 +310,16 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sigs = steps.save(document_signatures(texts, "id", "text", words, bands, rows))
     equal = (sigs.where("n > 0").groupBy("k1", "k2").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
              .where("copies > 1").drop("copies"))
-    firsts = steps.save(_join_hot(sigs, equal, ["k1", "k2"], "id", "left").withColumn("first", F.coalesce("first", "id"))
+    firsts = steps.save(_join_hot(sigs.drop("sig"), equal, ["k1", "k2"], "id", "left").withColumn("first", F.coalesce("first", "id"))
                         .select("id", "n", "first", F.expr("IF(n > 0 AND id = first, bands, NULL)").alias("bands")))
     members = steps.save(_led_bands(firsts))
-    pairs = members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"), "lead_weight").distinct()
-    links = steps.save(_similar(pairs, texts, words, similarity))
-    across = steps.save(_across_groups(members, _groups(links), texts, words, similarity, bands, rows, steps))
-    links = steps.save(links.select("a", "b").unionByName(_similar(across, texts, words, similarity)))
+    pairs = steps.save(members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"), "lead_weight").distinct())
+    judged = steps.save(_judged(pairs, sigs, similarity))
+    across = steps.save(_across_groups(members, _groups(judged.where("sure")), sigs, similarity, steps))
+    steps.drop(sigs, members, pairs)
+    alike = judged.drop("lead_weight").unionByName(across)
+    unsure = steps.save(alike.where("NOT sure").select("a", "b").distinct())
+    links = steps.save(alike.where("sure").select("a", "b").unionByName(_similar(unsure, texts, words, similarity)))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     classes = connected_components(Graph(ends, links.toDF("src", "dst")))
     named = classes.where("id != component").select(F.col("id").alias("first"), "component")

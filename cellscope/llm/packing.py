@@ -61,6 +61,28 @@ def load_encoder(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a text by a vocabulary file.
+
+    tiktoken refuses texts with several hundred thousand white-space
+    characters in a row; these go to the slower tokenizers library, which
+    reads ``.json`` files only.
+    """
+    try:
+        return load_encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        if not path.endswith(".json"):
+            raise
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 class Packer:
     """Places pieces (document, start, ids) into sequences of at most ``length`` ids."""
 
@@ -134,7 +156,6 @@ def pack(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str =
     the same rows.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(vocabulary)
         packer = Packer(length, n_open, TaskContext.get().partitionId() << 40)
         id_type, size = None, 0
 
@@ -150,7 +171,7 @@ def pack(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py(), allowed_special="all")
+                ids = token_ids(text.as_py(), vocabulary)
                 packer.add(doc, np.append(ids, END_ID).astype("<u4"))
                 size += 4 * len(ids)
                 if size > OUTPUT_BYTES and packer.done:
