@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def remove_dir(spark: SparkSession, uri: str) -> None:
+    """Delete a folder; only for folders that the caller made itself with :func:`fresh_dir` in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and drop its lineage.
 
