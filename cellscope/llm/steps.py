@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellscope.session import fresh_dir
+from cellscope.session import fresh_dir, remove_dir
 
 
 class Steps:
@@ -24,10 +24,6 @@ class Steps:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _delete(self, path: str) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-
     def save(self, df: DataFrame, split_by: str | None = None) -> DataFrame:
         """Write a step; rows with equal ``split_by`` lie in files of their own."""
         self.written += 1
@@ -38,11 +34,11 @@ class Steps:
 
     def drop(self, *tables: DataFrame) -> None:
         for df, path in [t for t in self.tables if any(t[0] is x for x in tables)]:
-            self._delete(path)
+            remove_dir(self.spark, path)
         self.tables = [t for t in self.tables if not any(t[0] is x for x in tables)]
 
     def result(self, df: DataFrame) -> DataFrame:
         out = self._write(df, f"{self.folder}/result")
-        self._delete(f"{self.folder}/steps")
+        remove_dir(self.spark, f"{self.folder}/steps")
         self.tables = []
         return out
