@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import decontaminate, neardup, packing, secrets, toxicity
 from cellscope.llm.queries import table, vocabulary_path
-from cellscope.session import fresh_dir
+from cellscope.session import fresh_dir, remove_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,10 +54,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's ``documents``; stage results go to new folders on shared storage."""
-    docs = table(spark, folder, "documents")
+    """All stages over the folder's ``documents``.
+
+    Each stage's result goes to a new folder on shared storage, which is
+    removed once the next stage is done; the last one stays.
+    """
+    docs, before = table(spark, folder, "documents"), None
     for name, stage in STAGES:
         path = fresh_dir(spark, f"corpus/{name}")
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_dir(spark, before)
+        before = path
     return docs
