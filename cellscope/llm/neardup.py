@@ -43,6 +43,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
 FINE = 320           # coordinates by which pairs are compared, a byte each
+SETS_AT_ONCE = 128   # sets whose darts are thrown together; each takes some 200 KB
 BLOCK = 256          # members of a band compared at once
 TOO_LOW, SURE = 4, 5 # standard deviations below and above the limit beyond which an estimate decides
 
@@ -142,7 +143,12 @@ def document_signatures(df: DataFrame, id_col: str, text_col: str, words: int =
             for seed in (1, 2):
                 sums = np.concatenate([[0], np.cumsum(mix(elements + np.uint64(seed)) * counts.astype(np.uint64))]).astype(np.uint64)
                 keys.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
-            sig = signatures(mix(elements), counts.astype(np.float64), owner, len(sets), max(FINE, bands * rows))
+            parts = []
+            for a in range(0, len(sets), SETS_AT_ONCE):
+                b = min(a + SETS_AT_ONCE, len(sets))
+                own = slice(ends[a], ends[b])
+                parts.append(signatures(mix(elements[own]), counts[own].astype(np.float64), owner[own] - a, b - a, max(FINE, bands * rows)))
+            sig = np.concatenate(parts)
             hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
             for i in range(rows):
                 hashes = mix(hashes ^ sig[:, i:bands * rows:rows])
