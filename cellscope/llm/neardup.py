@@ -1,7 +1,8 @@
 """Near-duplicate documents by weighted min-hashing with darts.
 
-Each distinct run of five words of a text is an element, and its weight is
-how often it occurs there.  A fixed random set of darts falls on the plane of weight and rank above every element; a
+Each distinct run of five words of a text is an element.  Its weight grows
+with the logarithm of how often it occurs there, so that a line repeated
+hundreds of times does not outweigh the rest.  A fixed random set of darts falls on the plane of weight and rank above every element; a
 text sees the darts below its weights, and for each signature coordinate
 keeps the dart of lowest rank.  Only darts of low rank are ever generated,
 so a signature costs little more than one hash per element.  Two texts
@@ -16,8 +17,8 @@ forming all pairs of a band's members:
 3. members that are not in the group of the leader are compared with the
    members of other groups in their band.
 
-Signatures decide pairs whose estimated similarity lies far from the limit.
-All others are compared exactly, in one pass over the texts at the end.
+Signatures decide pairs whose estimated similarity lies far from the limit;
+only the texts of all others are compared exactly.
 Classes are the connected components of the links found.
 """
 
@@ -42,8 +43,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
-FINE = 320           # coordinates by which pairs are compared, a byte each
-SETS_AT_ONCE = 128   # sets whose darts are thrown together; each takes some 200 KB
+FINE = 512           # coordinates by which pairs are compared, a byte each
+SETS_AT_ONCE = 128   # sets whose darts are thrown together; each takes some 300 KB
 BLOCK = 256          # members of a band compared at once
 TOO_LOW, SURE = 4, 5 # standard deviations below and above the limit beyond which an estimate decides
 
@@ -111,7 +112,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n:
 
 
 def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct hashes of the runs of ``size`` words of each text, and their numbers; a shorter text is one run."""
+    """Distinct hashes of the runs of ``size`` words of each text, and their weights; a shorter text is one run."""
     low, starts, ends = find_words(data, bounds)
     words = word_hashes(low, starts, ends)
     runs = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
@@ -121,7 +122,8 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[tupl
     out = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= size:
-            out.append(np.unique(runs[a:b - size + 1], return_counts=True))
+            distinct, counts = np.unique(runs[a:b - size + 1], return_counts=True)
+            out.append((distinct, np.frexp(counts)[1].astype(np.int64)))  # 1 for one, 2 for 2-3, 3 for 4-7, ...
         else:
             h = np.zeros(min(1, b - a), dtype=np.uint64)
             for w in words[a:b]:
@@ -132,29 +134,29 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[tupl
 
 def document_signatures(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS,
                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per document: number of shingles, a 128-bit key of them, a hash per band, and a byte per coordinate."""
+    """Per document: weight of its shingles, a 128-bit key of them, a hash per band, and a byte per coordinate."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, bounds in text_blocks(batches):
             sets = shingle_hashes(data, bounds, words)
-            elements, counts = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
+            elements, weights = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
             owner = np.repeat(np.arange(len(sets)), [len(s[0]) for s in sets])
             ends = np.concatenate([[0], np.cumsum([len(s[0]) for s in sets])])
             keys = []
             for seed in (1, 2):
-                sums = np.concatenate([[0], np.cumsum(mix(elements + np.uint64(seed)) * counts.astype(np.uint64))]).astype(np.uint64)
+                sums = np.concatenate([[0], np.cumsum(mix(elements + np.uint64(seed)) * weights.astype(np.uint64))]).astype(np.uint64)
                 keys.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
             parts = []
             for a in range(0, len(sets), SETS_AT_ONCE):
                 b = min(a + SETS_AT_ONCE, len(sets))
                 own = slice(ends[a], ends[b])
-                parts.append(signatures(mix(elements[own]), counts[own].astype(np.float64), owner[own] - a, b - a, max(FINE, bands * rows)))
+                parts.append(signatures(mix(elements[own]), weights[own].astype(np.float64), owner[own] - a, b - a, max(FINE, bands * rows)))
             sig = np.concatenate(parts)
             hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
             for i in range(rows):
                 hashes = mix(hashes ^ sig[:, i:bands * rows:rows])
             at = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands)
             yield record_batch({
-                id_col: ids, "n": np.bincount(owner, counts, len(sets)).astype(np.int64), "k1": keys[0], "k2": keys[1],
+                id_col: ids, "n": np.bincount(owner, weights, len(sets)).astype(np.int64), "k1": keys[0], "k2": keys[1],
                 "bands": pa.ListArray.from_arrays(at, pa.array(hashes.ravel().view(np.int64))),
                 "sig": pa.array([row.tobytes() for row in mix(sig[:, :FINE]).astype(np.uint8)], pa.binary())})
 
@@ -163,16 +165,16 @@ def document_signatures(df: DataFrame, id_col: str, text_col: str, words: int =
 
 
 def shingle_sets(df: DataFrame, id_col: str, text_col: str, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: its shingles as 32-bit hashes, the second and later occurrences of one hashed apart.
+    """Per document: its shingles as 32-bit hashes, each as often as its weight says, hashed apart.
 
     Common elements and sizes of such sets give the weighted similarity.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, bounds in text_blocks(batches):
             sets = []
-            for elements, counts in shingle_hashes(data, bounds, words):
-                occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                apart = mix(np.repeat(elements, counts) + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            for elements, weights in shingle_hashes(data, bounds, words):
+                nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+                apart = mix(np.repeat(elements, weights) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 sets.append((apart >> np.uint64(32)).astype(np.uint32).view(np.int32))
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             yield record_batch({id_col: ids, "shingles": pa.ListArray.from_arrays(
@@ -226,7 +228,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
     sizes = F.size("x") + F.size("y")
     # Jaccard = common / (sizes - common)
     return (both.withColumn("common", F.size(F.array_intersect("x", "y")))
-            .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select("a", "b"))
+            .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select(pairs.columns))
 
 
 def _led_bands(firsts: DataFrame) -> DataFrame:
@@ -303,9 +305,8 @@ def _across_groups(members: DataFrame, groups: DataFrame, sigs: DataFrame, simil
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """One row per document: ``class_id``, the smallest id of its near-duplicate class, and ``n_shingles``.
-
-    Documents are linked when the weighted Jaccard similarity of their word
+    """One row per document: ``class_id``, the smallest id of its near-duplicate class, and ``n_shingles``,
+    the weight of its word runs.  Documents are linked when the weighted Jaccard similarity of their word
     runs is at least ``similarity``; classes are connected components.
     A text of fewer than ``words`` words is one run.  Null texts and texts
     without words are alone in their class.  Ids should be unique: rows
@@ -321,11 +322,13 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = steps.save(_led_bands(firsts))
     pairs = steps.save(members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"), "lead_weight").distinct())
     judged = steps.save(_judged(pairs, sigs, similarity))
-    across = steps.save(_across_groups(members, _groups(judged.where("sure")), sigs, similarity, steps))
-    steps.drop(sigs, members, pairs)
-    alike = judged.drop("lead_weight").unionByName(across)
-    unsure = steps.save(alike.where("NOT sure").select("a", "b").distinct())
-    links = steps.save(alike.where("sure").select("a", "b").unionByName(_similar(unsure, texts, words, similarity)))
+    led = steps.save(judged.where("sure").drop("sure").unionByName(
+        _similar(judged.where("NOT sure").drop("sure"), texts, words, similarity)))
+    steps.drop(pairs, judged)
+    across = steps.save(_across_groups(members, _groups(led), sigs, similarity, steps))
+    steps.drop(sigs, members)
+    links = steps.save(led.drop("lead_weight").unionByName(across.where("sure").drop("sure")).unionByName(
+        _similar(across.where("NOT sure").drop("sure"), texts, words, similarity)))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     classes = connected_components(Graph(ends, links.toDF("src", "dst")))
     named = classes.where("id != component").select(F.col("id").alias("first"), "component")
