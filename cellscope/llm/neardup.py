@@ -1,8 +1,7 @@
 """Near-duplicate documents by weighted min-hashing with darts.
 
-Each distinct run of five words of a text is an element.  Its weight grows
-with the logarithm of how often it occurs there, so that a line repeated
-hundreds of times does not outweigh the rest.  A fixed random set of darts falls on the plane of weight and rank above every element; a
+Each distinct run of five words of a text is an element of weight 1, however
+often it occurs there; the signatures take any weights.  A fixed random set of darts falls on the plane of weight and rank above every element; a
 text sees the darts below its weights, and for each signature coordinate
 keeps the dart of lowest rank.  Only darts of low rank are ever generated,
 so a signature costs little more than one hash per element.  Two texts
@@ -43,7 +42,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
-FINE = 512           # coordinates by which pairs are compared, a byte each
+FINE = 600           # coordinates by which pairs are compared, a byte each
 SETS_AT_ONCE = 128   # sets whose darts are thrown together; each takes some 300 KB
 BLOCK = 256          # members of a band compared at once
 TOO_LOW, SURE = 4, 5 # standard deviations below and above the limit beyond which an estimate decides
@@ -122,8 +121,8 @@ def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int) -> list[tupl
     out = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= size:
-            distinct, counts = np.unique(runs[a:b - size + 1], return_counts=True)
-            out.append((distinct, np.frexp(counts)[1].astype(np.int64)))  # 1 for one, 2 for 2-3, 3 for 4-7, ...
+            distinct = np.unique(runs[a:b - size + 1])
+            out.append((distinct, np.ones(len(distinct), dtype=np.int64)))
         else:
             h = np.zeros(min(1, b - a), dtype=np.uint64)
             for w in words[a:b]:
