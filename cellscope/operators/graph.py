@@ -225,45 +225,91 @@ def component_tail(components: DataFrame) -> DataFrame:
     return sizes.join(giant, "component", "left_anti")
 
 
-def strongly_connected_components(g: Graph) -> DataFrame:
+def strongly_connected_components(g: Graph, small_rows: int = skew.SMALL_ROWS) -> DataFrame:
     """Strong components, label = smallest member id.
 
-    Each outer round trims vertices without in- or out-edges (their own
-    component), spreads the minimum id forward to a fixed point (colouring,
+    Each round first shrinks the graph.  Vertices without in- or out-edges
+    are components of their own.  Chains, whose inner vertices have one edge
+    in and one out, become a single edge; when both ends turn out to lie in
+    one component, so does the chain between them.  Long chains and deep
+    trees thus take a logarithmic number of rounds.  What can shrink no
+    further spreads its minimum id forward to a fixed point (colouring,
     Orzan 2004), then walks backward from every colour's root within its
     colour: those vertices form the root's component and leave the graph.
     """
-    v_all = g.vertices.select("id").distinct()
-    e_all = g.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    active = cut_lineage(v_all)
-    edges = cut_lineage(e_all)
-    done: list[DataFrame] = []
+    left = cut_lineage(g.vertices.select("id").distinct())
+    edges = g.edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    found = left.where(F.lit(False)).select("id", F.col("id").alias("component"))
+    folded: list[tuple[DataFrame, DataFrame]] = []
+    while not left.isEmpty():
+        edges = cut_lineage(edges.join(left.withColumnRenamed("id", "src"), "src", "left_semi")
+                            .join(left.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        ends = edges.select(F.col("src").alias("id"), F.lit(0).alias("n_in"), F.lit(1).alias("n_out")).unionByName(
+            edges.select(F.col("dst").alias("id"), F.lit(1).alias("n_in"), F.lit(0).alias("n_out")))
+        degrees = cut_lineage(left.join(ends.groupBy("id").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out")), "id", "left")
+                              .na.fill(0, ["n_in", "n_out"]))
+        outer = degrees.where("n_in = 0 OR n_out = 0").select("id", F.col("id").alias("component"))
+        inner = degrees.where("n_in = 1 AND n_out = 1").select("id")
+        left = degrees.where("n_in > 0 AND n_out > 0 AND n_in + n_out > 2").select("id")
+        found = found.unionByName(outer)
+        if not inner.isEmpty():
+            links = _follow_chains(edges, inner)
+            found = found.unionByName(links.where("open").select("id", F.col("least").alias("component")))
+            members = links.where("NOT open").select("id", F.col("to").alias("last"))
+            chains = cut_lineage(_chain_ends(edges, inner, members))
+            folded.append((members, chains))
+            edges = edges.unionByName(chains.where("head != tail").select(F.col("head").alias("src"), F.col("tail").alias("dst"))).distinct()
+        elif outer.isEmpty():
+            component = _backward_from_roots(_forward_min(left, edges), edges)
+            found = found.unionByName(component)
+            left = cut_lineage(left.join(component, "id", "left_anti"))
+    for members, chains in reversed(folded):
+        found = found.unionByName(cut_lineage(_unfold(members, chains, found, small_rows)))
+    sizes = found.groupBy("component").agg(F.min("id").alias("smallest"), F.count(F.lit(1)).alias("n_rows"))
+    return skew.join_hot(found, sizes, ["component"], found.count(), small_rows=small_rows).select(
+        "id", F.col("smallest").alias("component"))
+
+
+def _follow_chains(edges: DataFrame, inner: DataFrame) -> DataFrame:
+    """Per inner vertex: ``to``, the last inner vertex of its chain, by pointer doubling.
+
+    A ring of inner vertices has no last one: its rows stay ``open``, and
+    ``least`` is the smallest id of the ring.
+    """
+    onward = inner.select(F.col("id").alias("dst"), F.lit(True).alias("open"))
+    jumps = cut_lineage(edges.join(inner.withColumnRenamed("id", "src"), "src", "left_semi").join(onward, "dst", "left").select(
+        F.col("src").alias("id"), F.when(F.col("open"), F.col("dst")).otherwise(F.col("src")).alias("to"),
+        F.coalesce("open", F.lit(False)).alias("open"), F.least("src", "dst").alias("least")))
     while True:
-        if active.isEmpty():
-            return _union_all(done, v_all)
-        edges = cut_lineage(edges.join(active.withColumnRenamed("id", "src"), "src", "left_semi")
-                            .join(active.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-        has_in = edges.select(F.col("dst").alias("id")).distinct()
-        has_out = edges.select(F.col("src").alias("id")).distinct()
-        trimmed = active.join(has_in, "id", "left_anti").unionByName(active.join(has_out, "id", "left_anti")).distinct()
-        trimmed = cut_lineage(trimmed)
-        if not trimmed.isEmpty():
-            done.append(trimmed.select("id", F.col("id").alias("component")))
-            active = cut_lineage(active.join(trimmed, "id", "left_anti"))
-            continue
-        colour = _forward_min(active, edges)
-        members = _backward_from_roots(colour, edges)
-        done.append(members)
-        active = cut_lineage(active.join(members, "id", "left_anti"))
-
-
-def _union_all(parts: list[DataFrame], v_all: DataFrame) -> DataFrame:
-    if not parts:
-        return v_all.select("id", F.col("id").alias("component"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ahead = jumps.select(F.col("id").alias("to"), F.col("to").alias("next"), F.col("open").alias("next_open"),
+                             F.col("least").alias("next_least"))
+        moved = jumps.where("open").join(ahead, "to").select(
+            "id", F.col("next").alias("to"), F.col("next_open").alias("open"), F.least("least", "next_least").alias("least"),
+            (~F.col("next_open") | (F.col("next_least") < F.col("least"))).alias("news"))
+        # A union adds up partitions, so they would double every time.
+        both = cut_lineage(moved.unionByName(jumps.where("NOT open").withColumn("news", F.lit(False))).repartition("id"))
+        jumps = both.drop("news")
+        if both.where("news").isEmpty():
+            return jumps
+
+
+def _chain_ends(edges: DataFrame, inner: DataFrame, members: DataFrame) -> DataFrame:
+    """Per chain, named by its ``last`` inner vertex: the vertices before and after it, and its length."""
+    def join(df: DataFrame, end: str, how: str) -> DataFrame:
+        return df.join(inner.withColumnRenamed("id", end), end, how)
+
+    heads = join(join(edges, "dst", "left_semi"), "src", "left_anti").select(F.col("src").alias("head"), F.col("dst").alias("id"))
+    tails = join(join(edges, "src", "left_semi"), "dst", "left_anti").select(F.col("src").alias("last"), F.col("dst").alias("tail"))
+    lengths = members.groupBy("last").agg(F.count(F.lit(1)).alias("n_rows"))
+    return heads.join(members, "id").drop("id").join(tails, "last").join(lengths, "last")
+
+
+def _unfold(members: DataFrame, chains: DataFrame, found: DataFrame, small_rows: int) -> DataFrame:
+    """Components of the inner vertices of chains whose ends have theirs."""
+    known = (chains.join(found.toDF("head", "of_head"), "head").join(found.toDF("tail", "of_tail"), "tail")
+             .select("last", "n_rows", F.when(F.col("of_head") == F.col("of_tail"), F.col("of_head")).alias("component")))
+    return skew.join_hot(members, known, ["last"], members.count(), small_rows=small_rows).select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def _forward_min(active: DataFrame, edges: DataFrame) -> DataFrame:
@@ -421,32 +467,37 @@ def k_core(g: Graph, dedupe: bool = True) -> DataFrame:
 def simple_cycles(edges: DataFrame, max_length: int = 4) -> DataFrame:
     """Directed simple cycles of 2..max_length vertices, each once from its smallest vertex.
 
-    Paths grow one join per step and only through vertices larger than the
-    start that are not yet on the path, so a cycle is found exactly once.
+    A cycle is put together from two halves that leave and reach its vertex
+    of highest degree.  Halves only pass vertices of lower degree than that
+    one, so paths that cross a hub on their way are never formed.
     """
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().persist()
-    step = e.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
-    paths = e.where(F.col("dst") > F.col("src")).select(
-        F.col("src").alias("start"), F.col("dst").alias("last"), F.array("src", "dst").alias("path"))
-    found = []
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    ends = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id")))
+    ranks = ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree")).select("id", F.struct("degree", "id").alias("rank"))
+    # From here on a vertex is the pair (degree, id), which orders vertices.
+    e = cut_lineage(e.join(ranks.toDF("src", "s"), "src").join(ranks.toDF("dst", "d"), "dst").select("s", "d"))
+    away, back = [_half_paths(e.toDF(*ends), n) for ends, n in ((("near", "far"), (max_length + 1) // 2), (("far", "near"), max_length // 2))]
+    found = None
     for k in range(2, max_length + 1):
-        closing = paths.join(step, (F.col("last") == F.col("_s")) & (F.col("_d") == F.col("start")), "left_semi")
-        found.append(closing.select(F.col("path").alias("cycle"), F.lit(k).alias("length")))
-        if k == max_length:
-            break
-        ext = (paths.join(step, F.col("last") == F.col("_s"))
-               .where((F.col("_d") > F.col("start")) & ~F.array_contains(F.col("path"), F.col("_d")))
-               .select("start", F.col("_d").alias("last"), F.concat(F.col("path"), F.array(F.col("_d"))).alias("path")))
-        if k + 1 == max_length:
-            # Paths of the longest length are only kept if they close, so
-            # the widest level never holds open paths.
-            closer = step.select(F.col("_s").alias("_cs"), F.col("_d").alias("_cd"))
-            ext = ext.join(closer, (F.col("last") == F.col("_cs")) & (F.col("_cd") == F.col("start")), "left_semi")
-        paths = cut_lineage(ext)
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+        out, home = away[(k + 1) // 2 - 1], back[k // 2 - 1].withColumnRenamed("via", "rest")
+        ring = F.concat(F.array("start"), "via", F.array("at"), F.reverse("rest"))["id"]
+        cycles = out.join(home, ["start", "at"]).where(~F.arrays_overlap("via", "rest")).select(ring.alias("ring"))
+        first = F.array_position("ring", F.array_min("ring")).cast("int")
+        cycles = cycles.select(F.concat(F.slice("ring", first, F.lit(k)), F.slice("ring", F.lit(1), first - 1)).alias("cycle"),
+                               F.lit(k).alias("length"))
+        found = cycles if found is None else found.unionByName(cycles)
+    return found
+
+
+def _half_paths(steps: DataFrame, n: int) -> list[DataFrame]:
+    """Simple paths of 1..n steps (near, far) from a ``start`` above all others to ``at``, with the vertices between."""
+    paths = [steps.where("far < near").select(F.col("near").alias("start"), F.col("far").alias("at"), F.expr("slice(array(far), 1, 0)").alias("via"))]
+    while len(paths) < n:
+        longer = (paths[-1].join(steps, F.col("at") == F.col("near"))
+                  .where((F.col("far") < F.col("start")) & ~F.array_contains("via", F.col("far")))
+                  .select("start", F.col("far").alias("at"), F.concat("via", F.array("at")).alias("via")))
+        paths.append(cut_lineage(longer))
+    return paths
 
 
 def paths_between(g: Graph, start: Column | str, end: Column | str, max_path_length: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from cellscope.operators import graph
@@ -57,6 +59,45 @@ def test_k_core_reciprocal_pair_counts_once(spark):
     assert as_dict(graph.k_core(g)) == {1: 1, 2: 1}
 
 
+def test_strong_components_of_chains_and_rings(spark):
+    chain = [(i, i + 1) for i in range(1, 1000)]
+    ring = [(2000 + i, 2000 + (i + 1) % 50) for i in range(50)]
+    # A loop through a chain: 3000 -> 3001 -> ... -> 3020 -> 3000, with a shortcut and a way out.
+    loop = [(3000 + i, 3000 + (i + 1) % 21) for i in range(21)] + [(3000, 3010), (3010, 2500), (2500, 2499)]
+    edges = chain + ring + loop
+    ids = {x for e in edges for x in e}
+    got = as_dict(graph.strongly_connected_components(make_graph(spark, edges), small_rows=10))
+    assert got == bf.strong_components(ids, edges)
+    assert got[500] == 500 and got[2049] == 2000 and got[3015] == 3000
+
+
+def test_strong_components_of_random_graphs(spark):
+    rnd = random.Random(5)
+    # Ten separate graphs in one.
+    edges = sorted({(n + rnd.randrange(40), n + rnd.randrange(40)) for n in range(0, 1000, 100) for _ in range(50)})
+    ids = {x for e in edges for x in e}
+    assert as_dict(graph.strongly_connected_components(make_graph(spark, edges))) == bf.strong_components(
+        ids, [e for e in edges if e[0] != e[1]])
+
+
+@pytest.mark.parametrize("max_length", [2, 5])
+def test_cycles_of_random_graphs(spark, max_length):
+    rnd = random.Random(max_length)
+    edges = sorted({(rnd.randrange(14), rnd.randrange(14)) for _ in range(60)})
+    found = graph.simple_cycles(spark.createDataFrame(edges, "src long, dst long"), max_length).collect()
+    assert sorted(tuple(r.cycle) for r in found) == sorted(bf.simple_cycles([e for e in edges if e[0] != e[1]], max_length))
+    assert all(r.length == len(r.cycle) for r in found)
+
+
+def test_cycles_pass_no_hub_on_their_way(spark):
+    hub = [(i, 0) for i in range(1, 3001)] + [(0, i) for i in range(3001, 6001)] + [(3001, 7000), (7000, 1)]
+    edges = spark.createDataFrame(hub, "src long, dst long")
+    assert [tuple(r.cycle) for r in graph.simple_cycles(edges, 4).collect()] == [(0, 3001, 7000, 1)]
+    halves = graph._half_paths(edges.selectExpr("named_struct('degree', IF(src = 0, 6000, 1), 'id', src) AS near",
+                                                "named_struct('degree', IF(dst = 0, 6000, 1), 'id', dst) AS far"), 2)
+    assert halves[1].count() < 10
+
+
 def test_cycles_two_circles(spark):
     e = make_graph(spark, TWO_CIRCLES).edges
     got = {tuple(r.cycle) for r in graph.simple_cycles(e, 4).collect()}
