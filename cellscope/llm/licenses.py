@@ -67,6 +67,8 @@ LICENSES = (
     ("cc-by-nc-nd", "cc by nc nd|creative commons attribution noncommercial noderivatives",
      ("1.0", "2.0", "2.5", "3.0", "4.0")),
 )
+# Names that also stand for software: with a version, they mean a license only beside that word.
+SOFTWARE = ("python", "php", "bsd", "berkeley software distribution", "boost software", "open software", "open database", "open font")
 # Sentences that identify a license without naming it.
 SENTENCES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -114,9 +116,11 @@ def rules() -> list[Rule]:
                 number = version.replace(".", " ")
                 tail = rf"(?: licen[sc]e)?(?: version| v)? v?{number}(?: 0)?(?!\.[0-9])" if number else ""
                 full = f"{label}-{version}" if version else label
+                beside = (rf" (?:licen[sc]e(?: version| v)? v?{number}(?: 0)?(?!\.[0-9])|v?{number}(?: 0)?(?: clause)? licen[sc]e)"
+                          if number and name in SOFTWARE else "")
                 for before, after, priority in NOTICES:
                     keywords = frozenset([*name.split(), *_fixed_words(before)])
-                    out.append(Rule(full, keywords, _words(before + name + (tail or after)), priority + bool(number)))
+                    out.append(Rule(full, keywords, _words(before + name + (not before and beside or tail or after)), priority + bool(number)))
     return sorted(out, key=lambda r: -r.priority)
 
 
