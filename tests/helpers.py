@@ -46,3 +46,21 @@ def duckdb_rows(folder: str, sql: str, columns: list[str]):
     rows = cur.fetchall()
     idx = [names.index(c) for c in columns]
     return [tuple(r[i] for i in idx) for r in rows]
+
+
+def rows_made(df) -> int:
+    """Run a query; the most rows that one step of its plan put out."""
+    df.collect()
+
+    def walk(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            below = [node.executedPlan()]
+        elif "QueryStage" in name:
+            below = [node.plan()]
+        else:
+            below = [node.children().apply(i) for i in range(node.children().size())]
+        rows = node.metrics().get("numOutputRows")
+        return max([rows.get().value() if rows.isDefined() else 0, *map(walk, below)])
+
+    return walk(df._jdf.queryExecution().executedPlan())

@@ -12,6 +12,7 @@ from cellscope.operators.report import subscriber_report
 from cellscope.plans import jobs
 from cellscope.streaming import jobs as streams
 from tests.conftest import data_dir
+from tests.helpers import rows_made
 
 T = dt.datetime(2026, 12, 21)
 HOUR, DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
@@ -46,6 +47,33 @@ def test_fanout_counts_sessions_without_apn_but_no_apn_for_them(spark):
     assert [tuple(r)[2:] for r in usage.apn_fanout(c, min_apns=2).collect()] == [(2, 3)]
 
 
+def test_work_of_neighbour_colocation_does_not_grow_with_cells_close_together(spark):
+    hours = [T + i * HOUR for i in range(300)]
+    pos = positions(spark, [(i, hour, i) for i, hour in enumerate(hours)] + [(500, hours[7], 8), (500, hours[7], 9), (501, hours[9], 999), (502, hours[9], 999)])
+    stations = spark.createDataFrame([(i, 55.5 + i * 1e-6, 49.2) for i in range(300)], "id int, lat double, lon double")
+    met = mobility.colocation_neighbors(pos, stations)
+    assert rows_made(met) < 3000  # all 300 cells are neighbours of each other
+    assert sorted((r.a, r.b) for r in met.collect()) == [(7, 500), (501, 502)]
+
+
+def test_neighbour_colocation_equals_all_pairs(spark):
+    def km(p, q):
+        return ((p[0] - q[0]) * 111.32) ** 2 + ((p[1] - q[1]) * 62.65) ** 2
+
+    places = {i: (55.5 + i % 7 * 0.0061, 49.2 + i // 7 * 0.0107) for i in range(49)}
+    seen = [(i % 60, i * 11 % 50) for i in range(150)]  # cell 49 has no coordinates
+    stations = spark.createDataFrame([(i, *p) for i, p in places.items()] + [(49, None, None)], "id int, lat double, lon double")
+    want = {(a, b) for a, i in seen for b, j in seen if a < b and (i == j or (i in places and j in places and km(places[i], places[j]) <= 1))}
+    got = [(r.a, r.b) for r in mobility.colocation_neighbors(positions(spark, [(imsi, T, cell) for imsi, cell in seen]), stations).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_repeated_positions_neither_crowd_a_cell_nor_pair_twice(spark):
+    pos = positions(spark, [(imsi, T, 1) for imsi in (1, 2, 2, 3, 3, 3)])
+    assert sorted((r.a, r.b) for r in mobility.colocation(pos, max_bin=3).collect()) == [(1, 2), (1, 3), (2, 3)]
+    assert mobility.colocation(pos, max_bin=2).count() == 0
+
+
 def test_colocation_and_co_travel_for_seeds(spark):
     rows = [(imsi, T + day * DAY, cell) for day, cell in ((0, 10), (1, 11)) for imsi in (1, 2, 3)] + [(4, T, 10)]
     pos = positions(spark, rows)
