@@ -23,12 +23,17 @@ from cellscope.session import path_exists
 DAY = StructField("day", DateType())
 
 
-def _source(spark: SparkSession, schema, source_uri: str, max_files_per_trigger: int) -> DataFrame:
-    """A Parquet stream over a folder, or over one file by a name filter on its folder."""
+def _source(spark: SparkSession, schema, source_uri: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A Parquet stream over a folder, or over one file by a name filter on its folder.
+
+    Without ``max_files_per_trigger`` all files that have arrived are one batch.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source_uri)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source_uri)
@@ -61,13 +66,14 @@ def positions_dedup_batch(table_uri: str):
         if path_exists(spark, table_uri):
             seen = _same_days(spark, table_uri, b).select("day", "event_id")
             b = b.join(seen, ["day", "event_id"], "left_anti")
-        b.write.mode("append").partitionBy("day").parquet(table_uri)
+        # Rows of a day lie together, so a batch adds few files to each day, however many tasks it has.
+        b.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table_uri)
 
     return write
 
 
 def positions_stream_dedup(spark: SparkSession, source_uri: str, table_uri: str, checkpoint_uri: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = 1) -> DataFrame:
     """Ingest positions as a stream into a day-partitioned table, each event once."""
     stream = _source(spark, schemas.POSITIONS, source_uri, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(positions_dedup_batch(table_uri))
@@ -80,7 +86,7 @@ def positions_stream_dedup(spark: SparkSession, source_uri: str, table_uri: str,
 # ---------------------------------------------------------------- hourly cell load
 
 def gprs_hourly_load_stream(spark: SparkSession, source_uri: str, table_uri: str, checkpoint_uri: str,
-                            late_limit: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                            late_limit: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Hourly hits and exact distinct owners per cell key, late hits updating their hour.
 
     A stateful streaming aggregation keeps, per (cell key, hour), the row
@@ -118,7 +124,7 @@ def latest_windows(spark: SparkSession, table_uri: str) -> DataFrame:
 # ---------------------------------------------------------------- anomaly scores
 
 def anomaly_score_stream(spark: SparkSession, source_uri: str, baseline: DataFrame, as_of: dt.datetime,
-                         table_uri: str, checkpoint_uri: str, max_files_per_trigger: int = 1) -> DataFrame:
+                         table_uri: str, checkpoint_uri: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Score arriving hourly counters against a fixed seasonal baseline.
 
     ``baseline`` is read once and held fixed (materialised by the caller);

@@ -89,3 +89,21 @@ def test_anomaly_stream_goes_on_after_a_file_without_scored_hours(spark, scratch
     base = spark.createDataFrame([(1, 1, 5, 1.0, 0.5, "ok")], "station_id int, dow int, hour int, m double, s double, status string")
     out = streams.anomaly_score_stream(spark, f"{scratch_dir}/src", base, jobs.AS_OF, f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
     assert [r.x_new for r in out.collect()] == [10]
+
+
+def arrived_files(spark, rows, schema, folder):
+    """One Parquet file a row, as a backlog of small deliveries."""
+    spark.createDataFrame(rows, schema).repartition(len(rows)).write.option("maxRecordsPerFile", 1).parquet(folder)
+
+
+def batches_done(out):
+    return [name for name in os.listdir(f"{out}/checkpoint/commits") if name.isdigit()]
+
+
+def test_backlog_of_positions_is_looked_up_once(spark, scratch_dir):
+    at = dt.datetime(2026, 12, 21, 5, tzinfo=dt.timezone.utc)
+    rows = [(event, 7, at + event * dt.timedelta(days=1), 1, 1, 1, 1, 55.0, None) for event in (1, 2, 2, 3)]
+    arrived_files(spark, rows, schemas.POSITIONS, f"{scratch_dir}/positions.parquet")
+    out = jobs.positions_stream_dedup(spark, scratch_dir, f"{scratch_dir}/out")
+    assert sorted(r.event_id for r in out.collect()) == [1, 2, 3]
+    assert len(batches_done(f"{scratch_dir}/out")) == 1
