@@ -107,3 +107,12 @@ def test_backlog_of_positions_is_looked_up_once(spark, scratch_dir):
     out = jobs.positions_stream_dedup(spark, scratch_dir, f"{scratch_dir}/out")
     assert sorted(r.event_id for r in out.collect()) == [1, 2, 3]
     assert len(batches_done(f"{scratch_dir}/out")) == 1
+
+
+def test_backlog_of_hits_updates_its_windows_once(spark, scratch_dir):
+    at = dt.datetime(2026, 12, 21, 5, tzinfo=dt.timezone.utc)
+    rows = [(at, owner, 1, 1, 1) for owner in ("ID1", "ID1", "ID2", None)]  # made-up owners
+    arrived_files(spark, rows, schemas.GPRS_DATA, f"{scratch_dir}/gprs_data.parquet")
+    out = jobs.gprs_hourly_load_stream(spark, scratch_dir, f"{scratch_dir}/out")
+    assert [(r.n_gprs, r.uniq_ident) for r in out.collect()] == [(4, 2)]
+    assert len(batches_done(f"{scratch_dir}/out")) == 1
