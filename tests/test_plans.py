@@ -53,3 +53,10 @@ def test_columns_pruned_at_scan(spark):
 def test_call_filter_reaches_scan(spark):
     p = plan(jobs.call_graph_edges(spark, data_dir("sf0.001")))
     assert "EqualTo(type,GSM)" in p
+
+
+@pytest.mark.parametrize("name", ["colocation", "contact_graph"])
+def test_colocation_shuffles_positions_once(spark, name):
+    p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "event_id" not in p
+    assert p.count("Exchange hashpartitioning(cgi") == 1
