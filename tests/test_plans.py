@@ -55,7 +55,7 @@ def test_call_filter_reaches_scan(spark):
     assert "EqualTo(type,GSM)" in p
 
 
-@pytest.mark.parametrize("name", ["colocation", "co_travel", "contact_graph"])
+@pytest.mark.parametrize("name", ["colocation", "co_travel", "co_travel_without_calls", "contact_graph"])
 def test_colocation_shuffles_positions_once(spark, name):
     p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "event_id" not in p
