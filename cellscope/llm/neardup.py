@@ -16,8 +16,11 @@ forming all pairs of a band's members:
 3. members that are not in the group of the leader are compared with the
    members of other groups in their band.
 
-Signatures decide pairs whose estimated similarity lies far from the limit;
-only the texts of all others are compared exactly.
+For pairs with a leader, signatures decide where the estimated similarity
+lies far from the limit, and only the texts of all others are compared
+exactly.  All other members are compared exactly, a block of them at a time,
+and only links that join two groups become rows: a large group of copies that
+are almost alike enough has a number of pairs that no table could hold.
 Classes are the connected components of the links found.
 """
 
@@ -29,6 +32,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +49,8 @@ SALTS = 16           # parts a hot key is split into
 FINE = 600           # coordinates by which pairs are compared, a byte each
 SETS_AT_ONCE = 128   # sets whose darts are thrown together; each takes some 300 KB
 BLOCK = 256          # members of a band compared at once
+BLOCK_RUNS = 2 ** 18 # word runs that they hold together, unless one text has more
+AT_ONCE = 4096       # word runs looked up in all texts of a block at once
 TOO_LOW, SURE = 4, 5 # standard deviations below and above the limit beyond which an estimate decides
 
 FIRST_RANKS = 2.0 ** -9  # lowest rank band; each next one is as wide as all before
@@ -231,17 +237,17 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
 
 
 def _led_bands(firsts: DataFrame) -> DataFrame:
-    """A row for each document in each band that it shares, with the band's size and leader.
+    """A row for each document in each band that it shares, with its own weight and the band's size and leader.
 
     The original of many copies shares more bands with them than they do
     with each other, so the member with the most company leads.
     """
-    members = firsts.where("bands IS NOT NULL").select("id", F.explode("bands").alias("band"))
+    members = firsts.where("bands IS NOT NULL").select("id", "n", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     company = _join_hot(members, sizes, ["band"], "id").groupBy("id").agg(
-        F.collect_set(F.struct("band", "size")).alias("own"))
+        F.first("n").alias("n"), F.collect_set(F.struct("band", "size")).alias("own"))
     weight = F.aggregate("own.size", F.lit(0).cast("long"), lambda total, size: total + size) + F.abs(F.hash("id") / 2.0 ** 31)
-    members = company.select("id", weight.alias("weight"), F.inline("own"))
+    members = company.select("id", "n", weight.alias("weight"), F.inline("own"))
     leads = members.groupBy("band").agg(F.max_by("id", "weight").alias("lead"), F.max("weight").alias("lead_weight"))
     return _join_hot(members.drop("weight"), leads, ["band"], "id")
 
@@ -258,48 +264,79 @@ def _groups(links: DataFrame) -> DataFrame:
     return groups
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, sigs: DataFrame, similarity: float, steps: Steps) -> DataFrame:
-    """Pairs (a, b) of different groups within a band that look alike by their signatures, and whether that is sure.
+def common_elements(x: pa.ListArray, y: pa.ListArray) -> np.ndarray:
+    """How many elements each set of ``x`` shares with each set of ``y``, as a matrix."""
+    flat = [s.flatten().to_numpy() for s in (x, y)]
+    shared = np.intersect1d(*flat)
+    places = []
+    for s, elements in zip((x, y), flat):
+        known = np.isin(elements, shared)
+        owner = np.repeat(np.arange(len(s)), pc.list_value_length(s).to_numpy())
+        places.append((owner[known], np.searchsorted(shared, elements[known])))
+    common = np.zeros((len(x), len(y)), dtype=np.int64)
+    for start in range(0, len(shared), AT_ONCE):
+        holds = []
+        for s, (owner, at) in zip((x, y), places):
+            here = (at >= start) & (at < start + AT_ONCE)
+            holds.append(np.zeros((len(s), min(AT_ONCE, len(shared) - start)), dtype=np.float32))
+            holds[-1][owner[here], at[here] - start] = 1
+        common += (holds[0] @ holds[1].T).astype(np.int64)
+    return common
+
+
+def joining_links(alike: np.ndarray, groups_a: list, groups_b: list) -> list[tuple[int, int]]:
+    """Of the links in the matrix ``alike``, only as many as join the same groups."""
+    number = {g: i for i, g in enumerate(dict.fromkeys([*groups_a, *groups_b]))}
+    a, b = (np.array([number[g] for g in groups]) for groups in (groups_a, groups_b))
+    links = []
+    for i in np.flatnonzero(alike.any(axis=1)):
+        while (at := np.flatnonzero(alike[i] & (b != a[i]))).size:
+            links.append((i, at[0]))
+            joined = b[at[0]]
+            a[a == joined] = b[b == joined] = a[i]
+    return links
+
+
+def _across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, words: int, similarity: float,
+                   steps: Steps) -> DataFrame:
+    """Links (a, b) that join different groups within a band.
 
     Members outside the leader's group meet all other groups.  Bands are
     dealt into blocks of bounded size, and two blocks at a time are compared
-    inside a task, so only promising pairs become rows, each in the first
-    band that it shares.
+    exactly inside a task.
     """
     placed = members.where("size > 2").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     mixed = placed.groupBy("band").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n").alias("runs"),
         F.max(F.when(F.col("id") == F.col("lead"), F.col("group"))).alias("main")).where("low != high")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
-    places = _join_hot(placed, mixed.select("band", "main"), ["band"], "id").select(
-        "id", "group", "band", (F.col("group") != F.col("main")).alias("stray"), block)
-    columns = ("id", "group", "n", "sig", "bands")
-    blocks = steps.save(places.join(sigs.select("id", "n", "sig", "bands"), "id")
-                        .groupBy("band", "stray", "block").agg(*[F.collect_list(c).alias(c) for c in columns]))
+    n_blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("runs") / BLOCK_RUNS))
+    places = steps.save(_join_hot(placed, mixed.select("band", "main", "runs"), ["band"], "id").select(
+        "id", "group", "band", (F.col("group") != F.col("main")).alias("stray"), F.pmod(F.xxhash64("id"), n_blocks).alias("block")))
+    taking_part = broadcast_if_small(places.select("id").distinct())
+    sets = shingle_sets(texts.join(taking_part, "id", "left_semi"), "id", "text", words)
+    columns = ("id", "group", "shingles")
+    blocks = steps.save(places.join(sets, "id").groupBy("band", "stray", "block").agg(
+        *[F.collect_list(c).alias(c) for c in columns]))
     a = blocks.where("stray").select("band", "block", *[F.col(c).alias(f"{c}_a") for c in columns])
     b = blocks.select("band", F.col("block").alias("block_b"), "stray", *columns)
     both = a.join(b, "band").where(~F.col("stray") | (F.col("block") <= F.col("block_b"))).select(
-        *[f"{c}_a" for c in columns], *columns, "band")
-    low, sure = _limits(similarity)
-    id_type = type_of(sigs, "id")
+        *[f"{c}_a" for c in columns], *columns)
+    id_type = type_of(texts, "id")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple, bool] = {}
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                id_a, group_a, n_a, sig_a, bands_a, id_b, group_b, n_b, sig_b, bands_b, band = row
-                other = np.frombuffer(b"".join(sig_b), dtype=np.uint8).reshape(-1, FINE)
-                group_b, n_b, bands_b = np.array(group_b), np.array(n_b), np.array(bands_b)
-                for i, g, n, sig, own in zip(id_a, group_a, n_a, sig_a, np.array(bands_a)):
-                    equal = (other == np.frombuffer(sig, dtype=np.uint8)).sum(axis=1)
-                    near = (equal >= low) & (group_b != g) & (np.minimum(n_b, n) >= similarity * np.maximum(n_b, n))
-                    near &= (bands_b == own).argmax(axis=1) == (own == band).argmax()
-                    found |= {(min(i, id_b[j]), max(i, id_b[j])): bool(equal[j] >= sure) for j in np.flatnonzero(near)}
+            found = set()
+            for id_a, group_a, sets_a, id_b, group_b, sets_b in zip(*batch.columns):
+                x, y = sets_a.values, sets_b.values
+                sizes = np.add.outer(*[pc.list_value_length(s).to_numpy().astype(np.int64) for s in (x, y)])
+                # Jaccard = common / (sizes - common)
+                alike = common_elements(x, y) * (1 + similarity) >= similarity * sizes - 1e-9
+                found |= {(id_a[int(i)].as_py(), id_b[int(j)].as_py())
+                          for i, j in joining_links(alike, group_a.as_py(), group_b.as_py())}
             kind = batch.schema.field(0).type.value_type
-            yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([x for _, x in found], kind),
-                                "sure": pa.array(list(found.values()), pa.bool_())})
+            yield record_batch({"a": pa.array([x for x, _ in found], kind), "b": pa.array([y for _, y in found], kind)})
 
-    return both.mapInArrow(compare, f"a {id_type}, b {id_type}, sure boolean").distinct()
+    return both.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -323,11 +360,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     judged = steps.save(_judged(pairs, sigs, similarity))
     led = steps.save(judged.where("sure").drop("sure").unionByName(
         _similar(judged.where("NOT sure").drop("sure"), texts, words, similarity)))
-    steps.drop(pairs, judged)
-    across = steps.save(_across_groups(members, _groups(led), sigs, similarity, steps))
-    steps.drop(sigs, members)
-    links = steps.save(led.drop("lead_weight").unionByName(across.where("sure").drop("sure")).unionByName(
-        _similar(across.where("NOT sure").drop("sure"), texts, words, similarity)))
+    steps.drop(pairs, judged, sigs)
+    links = steps.save(led.drop("lead_weight").unionByName(
+        _across_groups(members, _groups(led), texts, words, similarity, steps)))
+    steps.drop(members)
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     classes = connected_components(Graph(ends, links.toDF("src", "dst")))
     named = classes.where("id != component").select(F.col("id").alias("first"), "component")
