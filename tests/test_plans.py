@@ -60,3 +60,11 @@ def test_colocation_shuffles_positions_once(spark, name):
     p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "event_id" not in p
     assert p.count("Exchange hashpartitioning(cgi") == 1
+
+
+@pytest.mark.parametrize("name", ["contact_graph"])
+def test_pairs_are_grouped_where_they_are_made(spark, name):
+    lines = plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
+    made = next(i for i, line in enumerate(lines) if "Generate explode(smaller" in line)
+    above = [line for line in lines[:made] if "Exchange" in line or "Aggregate(keys=" in line]
+    assert "Aggregate(keys=" in above[-1] and "Aggregate(keys=" in above[-2]
