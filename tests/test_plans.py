@@ -62,7 +62,7 @@ def test_colocation_shuffles_positions_once(spark, name):
     assert p.count("Exchange hashpartitioning(cgi") == 1
 
 
-@pytest.mark.parametrize("name", ["contact_graph", "co_travel"])
+@pytest.mark.parametrize("name", ["contact_graph", "co_travel", "co_travel_without_calls"])
 def test_pairs_are_grouped_where_they_are_made(spark, name):
     lines = plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
     made = next(i for i, line in enumerate(lines) if "Generate explode(smaller" in line)
