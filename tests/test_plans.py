@@ -68,3 +68,8 @@ def test_pairs_are_grouped_where_they_are_made(spark, name):
     made = next(i for i, line in enumerate(lines) if "Generate explode(smaller" in line)
     above = [line for line in lines[:made] if "Exchange" in line or "Aggregate(keys=" in line]
     assert "Aggregate(keys=" in above[-1] and "Aggregate(keys=" in above[-2]
+
+
+def test_pairs_are_not_shuffled_to_find_their_calls(spark):
+    p = plan(jobs.co_travel_without_calls(spark, data_dir("sf0.001")))
+    assert "explode(smaller" in p and "Join" not in p
