@@ -39,8 +39,8 @@ from pyspark.sql import functions as F
 from cellscope.llm.steps import Steps
 from cellscope.llm.text import find_words, id_and_text, mix, record_batch, text_blocks, type_of, word_hashes
 from cellscope.operators.graph import Graph, connected_components
+from cellscope.operators.sieve import likely_among
 from cellscope.operators.skew import join_hot
-from cellscope.session import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -206,6 +206,7 @@ def _limits(similarity: float) -> tuple[float, float]:
 
 def _judged(pairs: DataFrame, sigs: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b, lead_weight) that look alike by their signatures, and whether that is sure."""
+    sigs = likely_among(sigs, pairs.select(F.explode(F.array("a", "b"))).distinct(), "id")
     leads = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("n_rows")).join(
         sigs.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sig").alias("sig_a")), "a")
     both = join_hot(pairs, leads, ["a"], pairs.count()).join(
@@ -226,8 +227,8 @@ def _judged(pairs: DataFrame, sigs: DataFrame, similarity: float) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose exact weighted Jaccard similarity is high enough."""
-    taking_part = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = shingle_sets(texts.join(taking_part, "id", "left_semi"), "id", "text", words)
+    taking_part = pairs.select(F.explode(F.array("a", "b"))).distinct()
+    sets = shingle_sets(likely_among(texts, taking_part, "id"), "id", "text", words)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     sizes = F.size("x") + F.size("y")
@@ -236,20 +237,24 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, similarity: float)
             .where(F.col("common") * (1 + similarity) >= similarity * sizes - 1e-9).select(pairs.columns))
 
 
-def _led_bands(firsts: DataFrame) -> DataFrame:
+def _led_bands(firsts: DataFrame, steps: Steps) -> DataFrame:
     """A row for each document in each band that it shares, with its own weight and the band's size and leader.
 
     The original of many copies shares more bands with them than they do
     with each other, so the member with the most company leads.
     """
     members = firsts.where("bands IS NOT NULL").select("id", "n", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    company = _join_hot(members, sizes, ["band"], "id").groupBy("id").agg(
-        F.first("n").alias("n"), F.collect_set(F.struct("band", "size")).alias("own"))
+    n_members = members.count()
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").withColumn("n_rows", F.col("size"))
+    company = steps.save(join_hot(members, sizes, ["band"], n_members).groupBy("id").agg(
+        F.first("n").alias("n"), F.collect_set(F.struct("band", "size")).alias("own")))
     weight = F.aggregate("own.size", F.lit(0).cast("long"), lambda total, size: total + size) + F.abs(F.hash("id") / 2.0 ** 31)
     members = company.select("id", "n", weight.alias("weight"), F.inline("own"))
-    leads = members.groupBy("band").agg(F.max_by("id", "weight").alias("lead"), F.max("weight").alias("lead_weight"))
-    return _join_hot(members.drop("weight"), leads, ["band"], "id")
+    leads = members.groupBy("band").agg(
+        F.max_by("id", "weight").alias("lead"), F.max("weight").alias("lead_weight"), F.count("*").alias("n_rows"))
+    out = steps.save(join_hot(members.drop("weight"), leads, ["band"], n_members))
+    steps.drop(company)
+    return out
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -312,8 +317,7 @@ def _across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, word
     n_blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("runs") / BLOCK_RUNS))
     places = steps.save(_join_hot(placed, mixed.select("band", "main", "runs"), ["band"], "id").select(
         "id", "group", "band", (F.col("group") != F.col("main")).alias("stray"), F.pmod(F.xxhash64("id"), n_blocks).alias("block")))
-    taking_part = broadcast_if_small(places.select("id").distinct())
-    sets = shingle_sets(texts.join(taking_part, "id", "left_semi"), "id", "text", words)
+    sets = shingle_sets(likely_among(texts, places.select("id").distinct(), "id"), "id", "text", words)
     columns = ("id", "group", "shingles")
     blocks = steps.save(places.join(sets, "id").groupBy("band", "stray", "block").agg(
         *[F.collect_list(c).alias(c) for c in columns]))
@@ -355,7 +359,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .where("copies > 1").drop("copies"))
     firsts = steps.save(_join_hot(sigs.drop("sig"), equal, ["k1", "k2"], "id", "left").withColumn("first", F.coalesce("first", "id"))
                         .select("id", "n", "first", F.expr("IF(n > 0 AND id = first, bands, NULL)").alias("bands")))
-    members = steps.save(_led_bands(firsts))
+    members = _led_bands(firsts, steps)
     pairs = steps.save(members.where("id != lead").select(F.col("lead").alias("a"), F.col("id").alias("b"), "lead_weight").distinct())
     judged = steps.save(_judged(pairs, sigs, similarity))
     led = steps.save(judged.where("sure").drop("sure").unionByName(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellscope.llm import decontaminate, neardup, packing, secrets, toxicity
 from cellscope.llm.queries import table, vocabulary_path
+from cellscope.operators.sieve import leave_out
 from cellscope.session import fresh_dir, remove_dir
 
 
@@ -25,13 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document, by id, of every near-duplicate class."""
     classes = neardup.near_duplicates(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return leave_out(docs, classes.where("doc_id != class_id").select("doc_id"), "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that hold no considerable share of benchmark passages."""
     found = decontaminate.find_passages(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return leave_out(docs, found.where("contaminated").select("doc_id"), "doc_id")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
