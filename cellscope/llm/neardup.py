@@ -47,7 +47,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at 0.8 shares a band with probability 0.9999
 SALTS = 16           # parts a hot key is split into
 FINE = 600           # coordinates by which pairs are compared, a byte each
-SETS_AT_ONCE = 128   # sets whose darts are thrown together; each takes some 300 KB
+SETS_AT_ONCE = 48    # sets whose darts are thrown together; each takes some 300 KB
 BLOCK = 256          # members of a band compared at once
 BLOCK_RUNS = 2 ** 18 # word runs that they hold together, unless one text has more
 AT_ONCE = 4096       # word runs looked up in all texts of a block at once
@@ -150,20 +150,20 @@ def document_signatures(df: DataFrame, id_col: str, text_col: str, words: int =
             for seed in (1, 2):
                 sums = np.concatenate([[0], np.cumsum(mix(elements + np.uint64(seed)) * weights.astype(np.uint64))]).astype(np.uint64)
                 keys.append((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64))
-            parts = []
-            for a in range(0, len(sets), SETS_AT_ONCE):
+            hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
+            fine = np.empty((len(sets), FINE), dtype=np.uint8)
+            for a in range(0, len(sets), SETS_AT_ONCE):  # whole signatures take eight times the memory of what is kept
                 b = min(a + SETS_AT_ONCE, len(sets))
                 own = slice(ends[a], ends[b])
-                parts.append(signatures(mix(elements[own]), weights[own].astype(np.float64), owner[own] - a, b - a, max(FINE, bands * rows)))
-            sig = np.concatenate(parts)
-            hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
-            for i in range(rows):
-                hashes = mix(hashes ^ sig[:, i:bands * rows:rows])
+                sig = signatures(mix(elements[own]), weights[own].astype(np.float64), owner[own] - a, b - a, max(FINE, bands * rows))
+                for i in range(rows):
+                    hashes[a:b] = mix(hashes[a:b] ^ sig[:, i:bands * rows:rows])
+                fine[a:b] = mix(sig[:, :FINE]).astype(np.uint8)
             at = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands)
             yield record_batch({
                 id_col: ids, "n": np.bincount(owner, weights, len(sets)).astype(np.int64), "k1": keys[0], "k2": keys[1],
                 "bands": pa.ListArray.from_arrays(at, pa.array(hashes.ravel().view(np.int64))),
-                "sig": pa.array([row.tobytes() for row in mix(sig[:, :FINE]).astype(np.uint8)], pa.binary())})
+                "sig": pa.array([row.tobytes() for row in fine], pa.binary())})
 
     return id_and_text(df, id_col, text_col).mapInArrow(
         run, f"`{id_col}` {type_of(df, id_col)}, n bigint, k1 bigint, k2 bigint, bands array<bigint>, sig binary")
